@@ -39,13 +39,16 @@ class FillValues:
     values: dict[str, float] = field(hash=False)
 
     def transform(self, df: DataFrame, column: str = "features") -> DataFrame:
+        """Fill NULL values of known keys and drop keys that had no observed value.
+
+        The map is passed once to ``transform_values`` (never looked up per key),
+        so an upstream map expression is evaluated once per row.
+        """
         fill = _literal_map(self.values)
-        key_array = F.array(*[F.lit(k) for k in self.keys]) if self.keys else F.array().cast("array<string>")
-        filled = F.map_from_arrays(
-            key_array,
-            F.transform(key_array, lambda k: F.coalesce(F.try_element_at(column, k), F.try_element_at(fill, k))),
-        )
-        return df.withColumn(column, filled.cast("map<string,double>"))
+        keep = F.array(*[F.lit(k) for k in self.keys]) if self.keys else F.array().cast("array<string>")
+        filled = F.transform_values(column, lambda k, v: F.coalesce(v, F.try_element_at(fill, k)))
+        kept = F.map_filter(filled, lambda k, v: F.array_contains(keep, k))
+        return df.withColumn(column, kept.cast("map<string,double>"))
 
 
 def _fit_fill(df: DataFrame, agg, column: str = "features") -> FillValues:
