@@ -279,7 +279,7 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
         state = state.drop("_delta")
         if delta is None or delta < threshold:
             break
-    return IterativeImputer(keys, means, rounds), _back_to_map(state, column, keys)
+    return IterativeImputer(keys, means, rounds), _back_to_map(state, column, keys).select(*df.columns)
 
 
 def impute_iterative(df: DataFrame, max_rounds: int = 10) -> DataFrame:
