@@ -91,6 +91,12 @@ def _prepared(train: DataFrame, keys: list[str], label: str) -> DataFrame:
                         *[c for c in train.columns if c in ("weight", "_valid")])
 
 
+# Execution settings for MLlib tree learners (no effect on the fitted trees): node ids
+# are cached between levels instead of recomputed, more node statistics are
+# aggregated per pass, and the node-id lineage is checkpointed every 10 rounds.
+TREE_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
+
+
 def fit_majority_baseline(train: DataFrame, keys: list[str] | None = None, label: str = "had_resistance",
                           **_) -> FittedClassifier:
     """Always predicts the label most frequent in training rows (0 on a tie)."""
@@ -177,7 +183,8 @@ def fit_random_forest(train: DataFrame, keys: list[str], label: str = "had_resis
     """100 bootstrapped Gini trees, sqrt(features) tried per split, depth limited only by MLlib (30)."""
     rf = RandomForestClassifier(featuresCol="_fv", labelCol="_label", numTrees=100, maxDepth=30,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                subsamplingRate=1.0, minInstancesPerNode=1, maxBins=255, seed=seed)
+                                subsamplingRate=1.0, minInstancesPerNode=1, maxBins=255, seed=seed,
+                                **TREE_TUNING)
     return FittedClassifier("random_forest", keys, rf.fit(_prepared(train, keys, label)))
 
 
@@ -185,7 +192,7 @@ def fit_gradient_boosting(train: DataFrame, keys: list[str], label: str = "had_r
                           **_) -> FittedClassifier:
     """Classic boosting on log loss: 100 depth-3 regression trees, rate 0.1, all rows every round."""
     gbt = GBTClassifier(featuresCol="_fv", labelCol="_label", maxIter=100, maxDepth=3, stepSize=0.1,
-                        subsamplingRate=1.0, lossType="logistic", maxBins=255, seed=seed)
+                        subsamplingRate=1.0, lossType="logistic", maxBins=255, seed=seed, **TREE_TUNING)
     return FittedClassifier("gradient_boosting", keys, gbt.fit(_prepared(train, keys, label)))
 
 
@@ -218,7 +225,7 @@ def fit_hist_boosting(train: DataFrame, keys: list[str], label: str = "had_resis
     def booster(rounds: int) -> GBTClassifier:
         return GBTClassifier(featuresCol="_fv", labelCol="_label", weightCol="weight", maxIter=rounds,
                              maxDepth=5, stepSize=0.05, minInstancesPerNode=20, maxBins=255,
-                             subsamplingRate=1.0, lossType="logistic", seed=seed)
+                             subsamplingRate=1.0, lossType="logistic", seed=seed, **TREE_TUNING)
 
     has_valid = valid_rows.limit(1).count() > 0
     budget = min(max_rounds, 2 * patience) if has_valid else max_rounds

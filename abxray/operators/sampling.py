@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import HASH_BITS, seeded_hash
 
 HIST_BITS = 12
 BOUNDARY_ROWS = 100_000
+RANK_BUCKET_ROWS = 50_000
 
 
 class SampleSizeError(ValueError):
@@ -132,18 +133,30 @@ def group_k_fold(df: DataFrame, k: int = 5, group: str = "hadm_id", seed: int =
 
     Groups are ranked by size (largest first, seeded hash breaking ties) and dealt
     round-robin, which keeps the largest fold within one group's size of the
-    smallest.  The ranking is over one row per group and is numbered with a
-    per-partition offset (``zipWithIndex``), never in a single task.
+    smallest.  The global rank is exact without a single-task window: groups of
+    one size are split into hash buckets of bounded size, bucket counts (a small
+    table) give each bucket its offset, and rows are numbered only inside a bucket.
     """
-    sizes = (
-        df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_h", seeded_hash(seed, "group_k_fold", group))
-        .orderBy(F.desc("_n"), "_h", group)
-        .select(group)
-    )
     spark = df.sparkSession
-    indexed = sizes.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1] % k))
-    folds = spark.createDataFrame(indexed, f"{group} {dict(sizes.dtypes)[group]}, fold int")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_h", seeded_hash(seed, "group_k_fold", group))
+    per_size = {r["_n"]: r["c"] for r in sizes.groupBy("_n").agg(F.count(F.lit(1)).alias("c")).collect()}
+    bits = {n: min(20, max(0, math.ceil(math.log2(max(c, 1) / RANK_BUCKET_ROWS)))) for n, c in per_size.items()}
+    shift = F.lit(HASH_BITS) - F.coalesce(
+        F.try_element_at(F.create_map(*sum(([F.lit(n), F.lit(b)] for n, b in bits.items()), [])), F.col("_n")),
+        F.lit(0))
+    # The hash has 52 bits, so dividing as a double by a power of two is exact.
+    bucketed = sizes.withColumn("_b", F.floor(F.col("_h") / F.pow(F.lit(2.0), shift)).cast("bigint"))
+    counts = sorted(((r["_n"], r["_b"], r["c"]) for r in bucketed.groupBy("_n", "_b")
+                     .agg(F.count(F.lit(1)).alias("c")).collect()), key=lambda t: (-t[0], t[1]))
+    offsets, start = [], 0
+    for n, b, c in counts:
+        offsets.append((n, b, start))
+        start += c
+    offset_df = spark.createDataFrame(offsets, "_n bigint, _b bigint, _off bigint")
+    within = Window.partitionBy("_n", "_b").orderBy("_h", group)
+    folds = bucketed.join(F.broadcast(offset_df), ["_n", "_b"]).select(
+        group, F.pmod(F.col("_off") + F.row_number().over(within) - 1, F.lit(k)).cast("int").alias("fold"))
     return df.join(folds, group, "inner")
 
 

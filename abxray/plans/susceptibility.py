@@ -52,7 +52,7 @@ def resistance_rate_by_antibiotic_organism(spark: SparkSession, root: str) -> Da
 
 
 def group_k_fold(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    rows = susceptibility_matrix(spark, root).select("microevent_id", "hadm_id")
+    rows = susceptibility_matrix(spark, root).select("microevent_id", "hadm_id").cache()
     return _group_k_fold(rows, k, "hadm_id").select("microevent_id", "hadm_id", "fold")
 
 
