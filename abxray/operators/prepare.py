@@ -61,9 +61,12 @@ def missing_flag_names(features: list[str]) -> list[str]:
     return names
 
 
-def missing_indicators(df: DataFrame) -> DataFrame:
-    """Add lab_missing: f_first_missing and f_max_missing (0/1, never NULL) per remaining lab feature."""
-    features = map_keys_of(df, "lab_first")
+def missing_indicators(df: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """Add lab_missing: f_first_missing and f_max_missing (0/1, never NULL) per remaining lab feature.
+
+    ``features`` are the lab maps' keys when already known (read from one row otherwise).
+    """
+    features = map_keys_of(df, "lab_first") if features is None else features
     entries: list[Column] = []
     for f in features:
         entries += [F.lit(f"{f}_first_missing"), F.isnull(F.try_element_at("lab_first", F.lit(f))).cast("int"),
@@ -119,12 +122,13 @@ def ordered_feature_names(lab_features: list[str]) -> list[str]:
     return names + missing_flag_names(lab_features)
 
 
-def training_features(df: DataFrame, key: str = "hadm_id", label: str = "had_resistance") -> DataFrame:
+def training_features(df: DataFrame, labs: list[str] | None = None, key: str = "hadm_id",
+                      label: str = "had_resistance") -> DataFrame:
     """hadm_id, a features map of doubles and the label, from a table carrying lab_missing.
 
     NULL lab values stay NULL; identifiers, lists and categoricals are dropped.
     """
-    labs = map_keys_of(df, "lab_first")
+    labs = map_keys_of(df, "lab_first") if labs is None else labs
     entries: list[Column] = []
     for name in SCALAR_FEATURES:
         entries += [F.lit(name), F.col(name).cast("double")]
@@ -137,5 +141,7 @@ def training_features(df: DataFrame, key: str = "hadm_id", label: str = "had_res
 
 
 def prepare_features(matrix: DataFrame) -> DataFrame:
-    """drop_empty_columns, then missing_indicators, then training_features."""
-    return training_features(missing_indicators(drop_empty_columns(matrix)))
+    """drop_empty_columns, then missing_indicators, then training_features (one fitting pass)."""
+    dropper = fit_empty_feature_dropper(matrix)
+    kept = list(dropper.kept)
+    return training_features(missing_indicators(dropper.transform(matrix), kept), kept)
