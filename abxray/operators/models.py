@@ -46,6 +46,27 @@ def expression_scorer(expr: Callable[[Column], Column]) -> Scorer:
     return score
 
 
+def batch_scorer(make_predict: Callable[[], Callable[[np.ndarray], np.ndarray]], keys: list[str],
+                 batch_size: int = 4096) -> Scorer:
+    """A scorer from a Python model: ``make_predict()`` returns a function mapping an
+    (rows x keys) array to class-1 probabilities.
+
+    Rows reach the model in Arrow batches through ``predict_batch_udf``; the model is
+    built once per Python worker, never per row.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+
+    udf = predict_batch_udf(make_predict, return_type=DoubleType(), batch_size=batch_size,
+                            input_tensor_shapes=[[len(keys)]])
+
+    def score(df: DataFrame) -> DataFrame:
+        values = F.array(*[F.coalesce(F.try_element_at("features", F.lit(k)), F.lit(float("nan"))) for k in keys])
+        return df.withColumn("probability", udf(values))
+
+    return score
+
+
 def with_prediction(df: DataFrame) -> DataFrame:
     """prediction = 1 when probability > 0.5, else 0 (exactly 0.5 gives 0)."""
     return df.withColumn("prediction", (F.col("probability") > F.lit(0.5)).cast("int"))

@@ -123,3 +123,18 @@ def test_ciu_linear_case(spark):
     assert within == {"x1": pytest.approx(0.75), "x2": pytest.approx(0.25)}
     pruned = explain.explain_features(rows, ranges, models.expression_scorer(lambda f: f["x1"] * 0 + 0.3))
     assert pruned.count() == 0
+
+
+def test_batch_scorer_matches_expression_scorer(spark):
+    df = _planted(spark, 50)
+
+    def make_predict():
+        def predict(x):
+            return np.clip(0.5 + 0.25 * x[:, 0], 0.0, 1.0)
+        return predict
+
+    batch = models.batch_scorer(make_predict, ["a", "b"])
+    expr = models.expression_scorer(lambda f: F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.5 + 0.25 * f["a"])))
+    left = {r["hadm_id"]: r["probability"] for r in batch(df).collect()}
+    right = {r["hadm_id"]: r["probability"] for r in expr(df).collect()}
+    assert left.keys() == right.keys() and all(abs(left[k] - right[k]) < 1e-12 for k in left)
