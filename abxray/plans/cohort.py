@@ -57,12 +57,13 @@ def write_feature_matrix(matrix: DataFrame, path: str) -> None:
 
 
 def admission_feature_matrix(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The matrix; with ``output`` it is also written there, ordered by subject_id, hadm_id."""
-    matrix = feature_matrix(spark, root)
-    if output is not None:
-        write_feature_matrix(matrix, output)
-        return spark.read.parquet(output)
-    return matrix
+    """Write the matrix ordered by subject_id, hadm_id to ``output`` (default: a fresh folder
+    under the shared checkpoint folder) and return the written table."""
+    from ..session import scratch_path
+
+    output = output or scratch_path(spark, "admission-matrix")
+    write_feature_matrix(feature_matrix(spark, root), output)
+    return spark.read.parquet(output)
 
 
 def cached_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -227,11 +227,14 @@ def select_and_retrain(spark: SparkSession, root: str, model: str = "gradient_bo
     ranked = importance.permutation_importance(
         test.select("hadm_id", F.map_filter("features", lambda k, v: ~k.isin(list(drop))).alias("features")
                     if drop else "features", "had_resistance"), full.scorer())
+    from ..session import scratch_path
+
+    ranked = ranked.cache()
     kept_rows = importance.select_important_features(ranked).orderBy("rank").collect()
     kept = [r["feature"] for r in kept_rows]
-    if output is not None:
-        ranked.join(F.broadcast(importance.select_important_features(ranked).select("feature")), "feature") \
-            .write.mode("overwrite").parquet(output)
+    output = output or scratch_path(spark, "kept-features")
+    ranked.join(F.broadcast(importance.select_important_features(ranked).select("feature")), "feature") \
+        .write.mode("overwrite").parquet(output)
     reduced = fitted(spark, root, model, kept) if kept else models.fit_majority_baseline(train, [])
     stages = []
     for stage, clf, n in (("full", full, len(keys)), ("reduced", reduced, len(kept))):
@@ -250,10 +253,22 @@ def leakage_ablation(spark: SparkSession, root: str, model: str = "gradient_boos
     return every.unionByName(ablated)
 
 
-def train_and_explain(spark: SparkSession, root: str, model: str = "hist_gradient_boosting") -> DataFrame:
-    """Explain the fitted model's predictions for sampled resistant test rows, feature by feature."""
+MODEL_REPORTS: dict[tuple[str, str], dict] = {}
+
+
+def train_and_explain(spark: SparkSession, root: str, model: str = "hist_gradient_boosting",
+                      explain_all_output: str | None = None) -> DataFrame:
+    """Explain the fitted model's predictions for sampled resistant test rows, feature by feature.
+
+    The model's test metrics are kept in ``MODEL_REPORTS``; with ``explain_all_output``
+    the unpruned explanation table for the same rows is written there too.
+    """
     clf = fitted(spark, root, model)
-    return explain.explain_features(_explained_rows(spark, root), _ranges(spark, root), clf.scorer())
+    MODEL_REPORTS[(root, model)] = metrics.binary_metrics(fit_and_score(spark, root, model)).first().asDict()
+    rows, ranges = _explained_rows(spark, root).cache(), _ranges(spark, root)
+    if explain_all_output is not None:
+        explain.explain_all(rows, ranges, clf.scorer()).write.mode("overwrite").parquet(explain_all_output)
+    return explain.explain_features(rows, ranges, clf.scorer())
 
 
 def explain_balanced_set(spark: SparkSession, root: str, scorer: models.Scorer | None = None,
@@ -263,9 +278,10 @@ def explain_balanced_set(spark: SparkSession, root: str, scorer: models.Scorer |
     p = split_training_set(spark, root)
     chosen = explanation_set(p, n_per_class).select("hadm_id", "features", "had_resistance").cache()
     explained = explain.explain_all(chosen.select("hadm_id", "features"), _ranges(spark, root), scorer)
+    from ..session import scratch_path
+
     out = explained.join(chosen.select("hadm_id", "had_resistance"), "hadm_id").select(
         "hadm_id", "had_resistance", "feature", "inval", "outval", "ymin", "ymax", "ci", "cu", "cinfl", "norm_inval")
-    if output is not None:
-        out.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return out
+    output = output or scratch_path(spark, "balanced-explanations")
+    out.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

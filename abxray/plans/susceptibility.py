@@ -56,13 +56,22 @@ def group_k_fold(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return _group_k_fold(rows, k, "hadm_id").select("microevent_id", "hadm_id", "fold")
 
 
-def susceptibility_dataset(spark: SparkSession, root: str, k: int = 5, output: str | None = None) -> DataFrame:
-    """The per-test table with admission-grouped folds; with ``output`` it is written with its
-    two class-balance reports (``by_antibiotic``, ``by_antibiotic_organism``) beside it."""
+def susceptibility_dataset(spark: SparkSession, root: str, k: int = 5, output: str | None = None,
+                           write: bool = True) -> DataFrame:
+    """The per-test table with admission-grouped folds.
+
+    Unless ``write`` is false it is published under ``output`` (default: a fresh folder
+    under the shared checkpoint folder) with its fold column and the two class-balance
+    reports (``by_antibiotic``, ``by_antibiotic_organism``) beside it, and the written
+    table is returned.
+    """
+    from ..session import scratch_path
+
     matrix = susceptibility_matrix(spark, root).cache()
     folds = _group_k_fold(matrix.select("microevent_id", "hadm_id"), k, "hadm_id").select("microevent_id", "fold")
     dataset = matrix.join(folds, "microevent_id", "inner").select(*matrix.columns, "fold")
-    if output is not None:
+    if write:
+        output = output or scratch_path(spark, "susceptibility")
         dataset.write.mode("overwrite").parquet(f"{output}/tests")
         susceptibility.resistance_rates(matrix, ["antibiotic_tested"]).write.mode("overwrite").parquet(
             f"{output}/by_antibiotic")
@@ -94,7 +103,7 @@ def cross_validate_models(spark: SparkSession, root: str,
     Missing lab values are filled with medians fitted on the training folds only.
     """
     names = models.validate_model_names(names)
-    rows = per_test_features(susceptibility_dataset(spark, root, k)).cache()
+    rows = per_test_features(susceptibility_dataset(spark, root, k, write=False)).cache()
     results = []
     for fold in range(k):
         train_raw = rows.where(F.col("fold") != fold)
@@ -117,7 +126,7 @@ def compare_imputations(spark: SparkSession, root: str, model: str = "random_for
     from .training import prepare_training_set
 
     models.validate_model_names([model])
-    both = prepare_training_set(spark, root).cache()
+    both = prepare_training_set(spark, root, write=False).cache()
     split = _split(both.where(F.col("imputer") == "median"), 0.3, 42).select("hadm_id", "split")
     out = []
     for imputer in ("median", "iterative"):

@@ -52,17 +52,26 @@ def median_training_set(spark: SparkSession, root: str, n_per_class: int | None
 
 
 def prepare_training_set(spark: SparkSession, root: str, n_per_class: int | None = None, seed: int = 42,
-                         max_rounds: int = 10, output: str | None = None) -> DataFrame:
+                         max_rounds: int = 10, output: str | None = None, write: bool = True) -> DataFrame:
     """Two rows per sampled admission: imputer 'median' and 'iterative', each fitted on the sample.
 
-    With ``output`` the median features, iterative features and labels are also
-    written there as three CSV exchange files keyed by hadm_id.
+    Unless ``write`` is false, the run is recorded under ``output`` (default: a fresh
+    folder under the shared checkpoint folder): missingness before and after dropping
+    empty features, class counts, and the median features, iterative features and
+    labels as CSV exchange files keyed by hadm_id.  A short class fails before
+    anything is written.
     """
-    b = _materialised(balanced_sample(spark, root, n_per_class, seed))
+    from .cohort import cached_matrix, profile_report
+
+    u = training_features(spark, root)
+    b = _materialised(sampling.balanced_sample(u, _n(u, n_per_class), seed))
     median = impute.impute_median(b).withColumn("imputer", F.lit("median"))
     iterative = impute.impute_iterative(b, max_rounds=max_rounds).withColumn("imputer", F.lit("iterative"))
     both = median.unionByName(iterative).select("imputer", "hadm_id", "features", "had_resistance")
-    if output is not None:
+    if write:
+        output = output or scratch_path(spark, "training-set")
+        for name, report in profile_report(cached_matrix(spark, root)).items():
+            report.write.mode("overwrite").parquet(os.path.join(output, name))
         write_training_files(both, output)
     return both
 
@@ -110,8 +119,7 @@ def sample_explanation_set(spark: SparkSession, root: str, n_per_class: int | No
 def import_training_files(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Round trip of the training set through the CSV exchange files, aligned by hadm_id."""
     folder = folder or scratch_path(spark, "training-files")
-    both = prepare_training_set(spark, root)
-    write_training_files(both, folder)
+    prepare_training_set(spark, root, output=folder)
     return read_training_files(spark, folder)
 
 
