@@ -235,7 +235,8 @@ def fit_hist_boosting(train: DataFrame, keys: list[str], label: str = "had_resis
     held-out log loss is evaluated after every round.  Boosting stops at the round
     where ``patience`` rounds brought no improvement.  Rounds are grown in
     doubling budgets and the model is refitted at the stopping round (MLlib trees
-    are deterministic without subsampling, so a refit reproduces those rounds).  MLlib has no L2 penalty on leaf values; none is applied.
+    are deterministic without subsampling, so a refit reproduces those rounds).
+    MLlib has no L2 penalty on leaf values; none is applied.
     """
     weighted = with_class_weights(train, label)
     marked = weighted.withColumn("_valid", seeded_uniform(seed, "early_stopping", "hadm_id")

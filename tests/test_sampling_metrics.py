@@ -95,7 +95,8 @@ def test_classification_report_and_confusion(spark):
     assert rep["0"]["precision"] == pytest.approx(4 / 6) and rep["0"]["recall"] == pytest.approx(0.8)
     assert rep["accuracy"]["f1_score"] == 0.7 and rep["accuracy"]["precision"] is None
     assert rep["macro avg"]["recall"] == pytest.approx((0.8 + 0.6) / 2)
-    cm = {(r["actual"], r["predicted"]): r["count"] for r in metrics.confusion_matrix(_scored(spark, [(0, 0)])).collect()}
+    cells = metrics.confusion_matrix(_scored(spark, [(0, 0)])).collect()
+    cm = {(r["actual"], r["predicted"]): r["count"] for r in cells}
     assert cm == {(0, 0): 1, (0, 1): 0, (1, 0): 0, (1, 1): 0}
 
 
