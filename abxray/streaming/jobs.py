@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +122,9 @@ def admission_matrix_stream(spark: SparkSession, labevents_path: str, micro_path
         aggs.append(F.min(F.when(hit, F.struct("charttime", "valuenum"))).alias(f"_f{i}"))
         aggs.append(F.max(F.when(hit, F.col("valuenum"))).alias(f"_m{i}"))
     agg = events.groupBy("hadm_id").agg(*aggs)
-    demographics = admission_demographics(tables["admissions"], tables["patients"])
+    # Static side: computed once and kept (memory, spilling to disk) for every micro-batch.
+    demographics = admission_demographics(tables["admissions"], tables["patients"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
     def finish(batch: DataFrame) -> DataFrame:
         ready = batch.where((F.col("n_labs") > 0) & (F.col("n_micro") > 0))
