@@ -17,9 +17,21 @@ JOBS = {
     "score_rows": modeling.score_rows,
     "binary_metrics": modeling.binary_metrics,
     "confusion_matrix": modeling.confusion_matrix,
+    "classification_report": modeling.classification_report,
+    "roc_auc": modeling.roc_auc,
+    "feature_ranges": modeling.feature_ranges,
+    "explain_all": modeling.explain_all,
+    "explain_features": modeling.explain_features,
 }
 
 
+def test_written_explanations_read_back_equal(spark, sf001, tmp_path):
+    out = str(tmp_path / "explanations")
+    assert_same(modeling.write_explanations(spark, sf001, out), duck(sf001), reference_sql("explain_all"), digits=9)
+    modeling.write_explanations(spark, sf001, out)
+    assert spark.read.parquet(out).count() == modeling.explain_all(spark, sf001).count()
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", list(JOBS))
 def test_job_matches_reference_sql(spark, request, folder, name):
