@@ -54,3 +54,32 @@ def admission_feature_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     labs = lab_first_peak(tables["labevents"], tables["d_labitems"], tables["lab_panel"])
     target = resistance_target(tables["microbiologyevents"])
     return join_cohort(demographics, labs, target)
+
+
+def cohort_attrition(admissions: DataFrame, patients: DataFrame, tagged_admissions: DataFrame,
+                     cultured_admissions: DataFrame) -> DataFrame:
+    """Admissions left after each inclusion step of the matrix, in order.
+
+    Steps: all stays; stays of a known patient; of those, stays with a tagged lab
+    event; of those, stays with a microbiology row (the matrix's rows).  Each
+    input is reduced to distinct admission ids and the steps are counted in one
+    aggregation over left joins, so no event table is joined row for row.
+    """
+    adm = admissions.select("hadm_id", "subject_id").distinct()
+    known = patients.select("subject_id").distinct().withColumn("_p", F.lit(True))
+    labs = tagged_admissions.select("hadm_id").distinct().withColumn("_l", F.lit(True))
+    micro = cultured_admissions.select("hadm_id").distinct().withColumn("_m", F.lit(True))
+    flags = adm.join(known, "subject_id", "left").join(labs, "hadm_id", "left").join(micro, "hadm_id", "left")
+    p, l, m = (F.coalesce(F.col(c), F.lit(False)) for c in ("_p", "_l", "_m"))
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("s1"), F.count_if(p).alias("s2"), F.count_if(p & l).alias("s3"),
+        F.count_if(p & l & m).alias("s4"))
+    steps = F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(name).alias("description"), F.col(f"s{i}").alias("admissions"))
+        for i, name in enumerate(ATTRITION_STEPS, start=1)
+    ])
+    return counts.select(F.inline(steps)).select(
+        F.col("step").cast("int"), "description", F.col("admissions").cast("bigint"))
+
+
+ATTRITION_STEPS = ("all admissions", "known patient", "tagged lab event", "microbiology row")

@@ -111,6 +111,14 @@ def patient_grouped_split(spark: SparkSession, root: str, test_fraction: float =
     return grouped_train_test_split(matrix, "subject_id", test_fraction, seed).select("hadm_id", "subject_id", "split")
 
 
+def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions remaining after each inclusion step of the feature matrix."""
+    t = read_tables(spark, root, MATRIX_TABLES)
+    tagged = labs.tag_lab_events(t["labevents"], t["d_labitems"], t["lab_panel"])
+    cultured = t["microbiologyevents"].where(F.col("hadm_id").isNotNull())
+    return cohort.cohort_attrition(t["admissions"], t["patients"], tagged, cultured)
+
+
 def profile_report(matrix: DataFrame) -> dict[str, DataFrame]:
     """Missingness before and after dropping empty columns, and class counts."""
     return {

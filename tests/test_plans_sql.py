@@ -28,6 +28,7 @@ JOBS = {
     "impute_median": training.impute_median,
     "balanced_sample": training.balanced_sample,
     "one_hot_encode": cohort.one_hot_encode,
+    "cohort_attrition": cohort.cohort_attrition,
 }
 
 
