@@ -18,8 +18,6 @@ from .labs import complete_map
 
 LAB_MAPS = ("lab_first", "lab_max")
 SCALAR_FEATURES = ("age", "los_hours", "hospital_expire_flag")
-DROPPED_FOR_TRAINING = ("subject_id", "organisms_cultured", "specimen_types", "gender", "race", "insurance",
-                        "admission_type")
 
 
 @dataclass(frozen=True)

@@ -127,5 +127,3 @@ def profile_report(matrix: DataFrame) -> dict[str, DataFrame]:
         "class_counts": profile.class_counts(matrix),
     }
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

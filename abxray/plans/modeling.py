@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import explain, importance, metrics, models, sampling, vocabulary
+from ..operators import explain, importance, metrics, models, sampling, trees, vocabulary
 from ..operators.common import map_keys_of
 from ..sources.tables import read_table
 from .training import explanation_set, split_training_set
@@ -119,13 +119,7 @@ def tree_node_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per node of the depth-4 tree with its rule and the training rows of each class."""
     model = fitted(spark, root, "decision_tree")
     train, _ = _split(spark, root)
-    return models_tree_nodes(model, train)
-
-
-def models_tree_nodes(model: models.FittedClassifier, train: DataFrame) -> DataFrame:
-    from ..operators.trees import tree_nodes
-
-    return tree_nodes(model, train)
+    return trees.tree_nodes(model, train)
 
 
 def permutation_importance(spark: SparkSession, root: str, scorer: models.Scorer | None = None,

@@ -1,7 +1,5 @@
 """Column expressions against plain Python definitions."""
 
-import datetime as dt
-
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
