@@ -53,7 +53,7 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def write_feature_matrix(matrix: DataFrame, path: str) -> None:
     """Write the matrix as Parquet, ordered by subject_id and hadm_id (range-partitioned sort)."""
-    matrix.orderBy("subject_id", "hadm_id").write.mode("overwrite").parquet(path)
+    matrix.orderBy("subject_id", "hadm_id").write.mode("errorifexists").parquet(path)
 
 
 def admission_feature_matrix(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -194,12 +194,18 @@ def explain_within_concept(spark: SparkSession, root: str, concept: str = "AcidB
 
 
 def write_explanations(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Write explain_all to ``output`` (replacing it) and return the rows read back."""
+    """Store explain_all under ``output`` as a new version and return the stored rows.
+
+    Each write adds ``version=<n>`` beside the earlier ones (nothing is deleted) and
+    readers take only the newest, so a rewrite replaces the table rather than
+    appending to it.
+    """
     from ..session import scratch_path
+    from ..sources.versions import next_version_path, read_latest
 
     output = output or scratch_path(spark, "explanations")
-    explain_all(spark, root).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    explain_all(spark, root).write.mode("errorifexists").parquet(next_version_path(spark, output))
+    return read_latest(spark, output)
 
 
 # ---------------------------------------------------------------------------
@@ -228,7 +234,7 @@ def select_and_retrain(spark: SparkSession, root: str, model: str = "gradient_bo
     kept = [r["feature"] for r in kept_rows]
     output = output or scratch_path(spark, "kept-features")
     ranked.join(F.broadcast(importance.select_important_features(ranked).select("feature")), "feature") \
-        .write.mode("overwrite").parquet(output)
+        .write.mode("errorifexists").parquet(output)
     reduced = fitted(spark, root, model, kept) if kept else models.fit_majority_baseline(train, [])
     stages = []
     for stage, clf, n in (("full", full, len(keys)), ("reduced", reduced, len(kept))):
@@ -261,7 +267,7 @@ def train_and_explain(spark: SparkSession, root: str, model: str = "hist_gradien
     MODEL_REPORTS[(root, model)] = metrics.binary_metrics(fit_and_score(spark, root, model)).first().asDict()
     rows, ranges = _explained_rows(spark, root).cache(), _ranges(spark, root)
     if explain_all_output is not None:
-        explain.explain_all(rows, ranges, clf.scorer()).write.mode("overwrite").parquet(explain_all_output)
+        explain.explain_all(rows, ranges, clf.scorer()).write.mode("errorifexists").parquet(explain_all_output)
     return explain.explain_features(rows, ranges, clf.scorer())
 
 
@@ -277,5 +283,5 @@ def explain_balanced_set(spark: SparkSession, root: str, scorer: models.Scorer |
     out = explained.join(chosen.select("hadm_id", "had_resistance"), "hadm_id").select(
         "hadm_id", "had_resistance", "feature", "inval", "outval", "ymin", "ymax", "ci", "cu", "cinfl", "norm_inval")
     output = output or scratch_path(spark, "balanced-explanations")
-    out.write.mode("overwrite").parquet(output)
+    out.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)

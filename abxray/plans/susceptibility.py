@@ -72,10 +72,10 @@ def susceptibility_dataset(spark: SparkSession, root: str, k: int = 5, output: s
     dataset = matrix.join(folds, "microevent_id", "inner").select(*matrix.columns, "fold")
     if write:
         output = output or scratch_path(spark, "susceptibility")
-        dataset.write.mode("overwrite").parquet(f"{output}/tests")
-        susceptibility.resistance_rates(matrix, ["antibiotic_tested"]).write.mode("overwrite").parquet(
+        dataset.write.mode("errorifexists").parquet(f"{output}/tests")
+        susceptibility.resistance_rates(matrix, ["antibiotic_tested"]).write.mode("errorifexists").parquet(
             f"{output}/by_antibiotic")
-        susceptibility.resistance_rates(matrix, ["antibiotic_tested", "organism"]).write.mode("overwrite").parquet(
+        susceptibility.resistance_rates(matrix, ["antibiotic_tested", "organism"]).write.mode("errorifexists").parquet(
             f"{output}/by_antibiotic_organism")
         return spark.read.parquet(f"{output}/tests")
     return dataset

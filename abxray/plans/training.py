@@ -71,7 +71,7 @@ def prepare_training_set(spark: SparkSession, root: str, n_per_class: int | None
     if write:
         output = output or scratch_path(spark, "training-set")
         for name, report in profile_report(cached_matrix(spark, root)).items():
-            report.write.mode("overwrite").parquet(os.path.join(output, name))
+            report.write.mode("errorifexists").parquet(os.path.join(output, name))
         write_training_files(both, output)
     return both
 

@@ -35,9 +35,9 @@ def write_training_files(both: DataFrame, folder: str) -> None:
     for imputer, name in FILES.items():
         part = both.where(F.col("imputer") == imputer)
         keys = map_keys_of(part, "features")
-        _wide(part, keys).write.mode("overwrite").option("header", True).csv(os.path.join(folder, name))
+        _wide(part, keys).write.mode("errorifexists").option("header", True).csv(os.path.join(folder, name))
     labels = both.where(F.col("imputer") == "median").select(INDEX, "had_resistance")
-    labels.write.mode("overwrite").option("header", True).csv(os.path.join(folder, LABELS))
+    labels.write.mode("errorifexists").option("header", True).csv(os.path.join(folder, LABELS))
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:

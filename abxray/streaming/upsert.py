@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's changed rows (replacing a partial earlier attempt of that batch)."""
+    """Store one micro-batch's changed rows.
+
+    Only this batch's own folder is replaced, which happens when the query replays
+    a batch whose earlier attempt the sink itself started and did not commit.
+    """
     rows.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id:012d}"))
 
 
@@ -30,6 +34,6 @@ def read_current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], snapshot: str) -> DataFrame:
-    """Write the current view of ``table`` to ``snapshot`` and return it read back."""
-    read_current(spark, table, keys).write.mode("overwrite").parquet(snapshot)
+    """Write the current view of ``table`` to a new folder ``snapshot`` and return it read back."""
+    read_current(spark, table, keys).write.mode("errorifexists").parquet(snapshot)
     return spark.read.parquet(snapshot)

@@ -1,5 +1,7 @@
 """Jobs over a table folder (profiling, seeded draws, splits, scoring) against reference SQL."""
 
+import os
+
 import pytest
 
 from abxray.plans import cohort, modeling, training
@@ -35,8 +37,9 @@ JOBS = {
 def test_written_explanations_read_back_equal(spark, sf001, tmp_path):
     out = str(tmp_path / "explanations")
     assert_same(modeling.write_explanations(spark, sf001, out), duck(sf001), reference_sql("explain_all"), digits=9)
-    modeling.write_explanations(spark, sf001, out)
-    assert spark.read.parquet(out).count() == modeling.explain_all(spark, sf001).count()
+    again = modeling.write_explanations(spark, sf001, out)
+    assert again.count() == modeling.explain_all(spark, sf001).count()
+    assert sorted(os.listdir(out)) == ["version=1", "version=2"]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
