@@ -100,8 +100,12 @@ def one_hot_encode(spark: SparkSession, root: str, columns=("gender", "admission
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
-    """U: hadm_id, features map, had_resistance."""
-    return prepare.prepare_features(cached_matrix(spark, root))
+    """U: hadm_id, features map, had_resistance.
+
+    Cached (memory, spilling to disk): its wide map projection is costly to plan,
+    and every sampling, imputation and model job scans it several times.
+    """
+    return prepare.prepare_features(cached_matrix(spark, root)).cache()
 
 
 def patient_grouped_split(spark: SparkSession, root: str, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
