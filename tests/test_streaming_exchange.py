@@ -66,3 +66,21 @@ def test_training_files_with_different_keys_fail(spark, tmp_path):
     extra.write.mode("append").option("header", True).csv(str(tmp_path / "labels"))
     with pytest.raises(ExchangeError):
         read_training_files(spark, str(tmp_path)).collect()
+
+
+def test_exact_glob_matches_only_the_path(tmp_path):
+    from glob import glob
+
+    (tmp_path / "labevents.parquet").mkdir()
+    (tmp_path / "labevents.parquet.bak").mkdir()
+    assert glob(jobs.exact_glob(str(tmp_path / "labevents.parquet"))) == [str(tmp_path / "labevents.parquet")]
+
+
+def test_versioned_table_reads_newest_and_keeps_older(spark, tmp_path):
+    from abxray.sources.versions import next_version_path, read_latest
+
+    folder = str(tmp_path / "t")
+    spark.range(3).write.parquet(next_version_path(spark, folder))
+    spark.range(5).write.parquet(next_version_path(spark, folder))
+    assert read_latest(spark, folder).count() == 5
+    assert sorted(os.listdir(folder)) == ["version=1", "version=2"]
