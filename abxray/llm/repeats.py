@@ -26,7 +26,7 @@ GRAM = 8                # bytes whose hash decides where a run of starts ends
 RUN = 48                # starts in a run at most
 EDGE = RUN - 1          # bytes on either side that only some strings of a run cover
 FREE = EDGE // 2        # of those, bytes that differ within half a run
-BYTES_PER_PART = 32 << 20
+BYTES_PER_PART = 16 << 20
 
 _PRIME, _INVERSE = np.uint64(0x100000001B3), np.uint64(pow(0x100000001B3, -1, 1 << 64))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +91,7 @@ def _deal(n_parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", 8 << 20):
+            for rows in slices(batch, "text"):
                 ids = rows.column("doc_id").cast(pa.int64()).to_numpy()
                 runs, owner = _runs([(t or "").encode() for t in rows.column("text").to_pylist()])
                 part = runs["core_low"] % n_parts
