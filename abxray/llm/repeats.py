@@ -109,7 +109,7 @@ def _deal(n_parts: int):
     return run
 
 
-def _match(table: pa.Table) -> pa.Table:
+def _match(table: pa.Table, n_homes: int) -> pa.Table:
     """Tell each document its runs whose shared bytes occur again, in one part.
 
     ``sure`` runs occur again whole. ``open`` ones stand for all runs equal to them, and
@@ -134,13 +134,25 @@ def _match(table: pa.Table) -> pa.Table:
         spans["open"] = new_whole & (np.bincount(group, new_whole)[group] > 1)
     for name in ("start", "ahead", "more"):
         spans[name] = runs[name]
+    home = docs % n_homes
+    order = np.lexsort((docs, home))
+    rows = []
+    for h in np.unique(home):
+        chosen = order[np.searchsorted(home, h, sorter=order):np.searchsorted(home, h, side="right", sorter=order)]
+        rows.append((h, docs[chosen].tobytes(), spans[chosen].tobytes()))
+    columns = zip(*rows, strict=True) if rows else [[]] * 3
+    return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.binary(), pa.binary()], strict=True)],
+                    ["home", "docs", "spans"])
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a home: all its repeated runs, and how many of them are open."""
+    docs, spans = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("docs", np.int64), ("spans", _SPAN)))
     order = np.argsort(docs, kind="stable")
     held, at = np.unique(docs[order], return_index=True)
-    ends = np.r_[at[1:], len(order)][:len(at)]
-    packed = spans[order]
-    return pa.table({"doc_id": pa.array(held, pa.int64()),
-                     "spans": pa.array([packed[a:b].tobytes() for a, b in zip(at, ends, strict=True)], pa.binary()),
-                     "n_open": pa.array([int(packed["open"][a:b].sum()) for a, b in zip(at, ends, strict=True)], pa.int32())})
+    spans = spans[order]
+    return pa.table({"doc_id": held, "spans": pa.array([x.tobytes() for x in np.split(spans, at[1:])][:len(held)], pa.binary()),
+                     "n_open": np.bincount(np.searchsorted(held, docs[order]), spans["open"], len(held)).astype(np.int32)})
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +167,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans")), strict=True):
-            data, spans = text.encode(), np.frombuffer(b"".join(spans), _SPAN)
+            data, spans = text.encode(), np.frombuffer(spans, _SPAN)
             for start, ahead, more, _, is_open in spans.tolist():
                 anchor = start + ahead
                 middle = anchor - FREE
@@ -209,7 +221,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, spans, starts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans", "starts")),
                                                strict=True):
             data = (text or "").encode()
-            spans = np.frombuffer(b"".join(spans or []), _SPAN)
+            spans = np.frombuffer(spans or b"", _SPAN)
             spans = spans[spans["sure"] > 0]
             first = np.r_[spans["start"].astype(np.int64), np.array(starts or [], np.int64)]
             end = np.r_[first[:len(spans)] + spans["more"], first[len(spans):]] + LENGTH
@@ -232,8 +244,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = 1 + size // BYTES_PER_PART
     dealt = docs.where("doc_id is not null").mapInArrow(_deal(n_parts), "part int, docs binary, counts binary, runs binary")
-    found = stored(dealt.groupBy("part").applyInArrow(_match, "doc_id long, spans binary, n_open int"), "runs")
-    spans = found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"), F.sum("n_open").alias("n_open"))
+    matched = dealt.groupBy("part").applyInArrow(lambda t: _match(t, n_parts), "home int, docs binary, spans binary")
+    spans = stored(matched.groupBy("home").applyInArrow(_gather, "doc_id long, spans binary, n_open int"), "runs")
     edges = docs.join(spans.where("n_open > 0"), "doc_id").select("doc_id", "text", "spans").mapInArrow(
         _edges, "key long, doc_id long, start long, more int, before int, edge binary")
     again = edges.repartition(2 * n_parts + 10, "key").mapInArrow(_sorted_edges, "doc_id long, start long")
