@@ -15,6 +15,7 @@ thousands of copies costs a few comparisons for each member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -29,8 +30,9 @@ WORDS = 5
 PERCENT = 75            # of the union that two linked sets share
 RARE = 32               # sets that a shingle may be in to be indexed alone
 GAP = 3                 # positions between two frequent shingles indexed as a pair; see _index_keys
-BYTES_PER_PART = 32 << 20
-SLICE_BYTES = 16 << 20
+BYTES_PER_PART = 24 << 20
+SLICE_BYTES = 3 << 20
+BLOCK = 1000            # sets on each side of a comparison in blocks
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MASK = np.uint64((1 << 48) - 1)
@@ -116,11 +118,11 @@ def _deal(n_parts: int):
     return run
 
 
-_FOUND = "class long, size int, doc_id long, shared binary"
+_FOUND = "home int, ids binary, classes binary, sizes binary, holders binary, holder_sizes binary, shared binary"
 _SHARED = np.dtype([("sets", "<u4"), ("high", "<u2"), ("low", "<u4")])
 
 
-def _count(table: pa.Table) -> pa.Table:
+def _count(table: pa.Table, n_homes: int) -> pa.Table:
     """Count the sets each shingle of one part is in, and tell each set its shingles that others have too.
 
     Also passes on which document is in which class.
@@ -142,21 +144,22 @@ def _count(table: pa.Table) -> pa.Table:
     n_sets = np.diff(np.r_[starts, len(hashes)])
     common = np.repeat(n_sets > 1, n_sets)
     sets, hashes, holder = np.repeat(n_sets, n_sets)[common], hashes[common], holder[common]
-    order = np.argsort(holder, kind="stable")
-    packed = np.empty(len(order), _SHARED)
-    packed["sets"], packed["low"], packed["high"] = sets[order], hashes[order].astype(np.uint32), hashes[order] >> np.uint64(32)
-    held, at = np.unique(holder[order], return_index=True)
-    offsets = pa.py_buffer((np.r_[at, len(order)] * _SHARED.itemsize).astype(np.int32).tobytes())
-    shared = pa.Array.from_buffers(pa.binary(), len(held), [None, offsets, pa.py_buffer(packed.tobytes())])
-    sizes = np.zeros(len(own), np.int32)
-    sizes[np.searchsorted(own, owner)] = size
-    ids, classes, all_sizes = column("ids", np.int64), column("classes", np.int64), column("sizes", np.uint32)
-    return pa.table({
-        "class": np.r_[own[held].view(np.int64), classes],
-        "size": np.r_[sizes[held], all_sizes.astype(np.int32)],
-        "doc_id": pa.concat_arrays([pa.nulls(len(held), pa.int64()), pa.array(ids)]),
-        "shared": pa.concat_arrays([shared, pa.nulls(len(ids), pa.binary())]),
-    })
+    packed = np.empty(len(holder), _SHARED)
+    packed["sets"], packed["low"], packed["high"] = sets, hashes.astype(np.uint32), hashes >> np.uint64(32)
+    ids, classes, all_sizes = column("ids", np.int64), column("classes", np.uint64), column("sizes", np.uint32)
+    known = np.zeros(len(own), np.uint32)
+    known[np.searchsorted(own, owner)] = size
+    homes, member_homes = own[holder] % np.uint64(n_homes), classes % np.uint64(n_homes)
+    order, member_order = np.argsort(homes, kind="stable"), np.argsort(member_homes, kind="stable")
+    rows = []
+    for h in np.union1d(homes, member_homes):
+        chosen, members = (o[slice(*(np.searchsorted(x[o], h, side) for side in ("left", "right")))]
+                           for x, o in ((homes, order), (member_homes, member_order)))
+        rows.append((h, ids[members].tobytes(), classes[members].tobytes(), all_sizes[members].tobytes(),
+                     own[holder[chosen]].tobytes(), known[holder[chosen]].tobytes(), packed[chosen].tobytes()))
+    columns = zip(*rows, strict=True) if rows else [[]] * 7
+    types = [pa.int32()] + [pa.binary()] * 6
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in _FOUND.split(", ")])
 
 
 def _spare(size: int, percent: int) -> int:
@@ -181,26 +184,34 @@ def _index_keys(order: np.ndarray, n_rare: int, spare: int) -> np.ndarray:
     return np.concatenate([_mixed(single), *pairs])
 
 
-def _index(percent: int):
+_SETS = "class long, size int, n_rare int, shingles binary, keys array<long>"
+
+
+def _index(table: pa.Table, percent: int) -> pa.Table:
     """Order each set's shared shingles and index it, unless too few are shared for any link."""
-    names = ["class", "size", "n_rare", "shingles", "keys"]
+    holders, sizes, shared = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
+                              (("holders", np.int64), ("holder_sizes", np.uint32), ("shared", _SHARED)))
+    by_set = np.argsort(holders, kind="stable")
+    held, at = np.unique(holders[by_set], return_index=True)
+    rows = []
+    for key, chosen in zip(held, np.split(by_set, at[1:]), strict=False):
+        size = int(sizes[chosen[0]])
+        n_rare, spare = size - len(chosen), _spare(size, percent)
+        if n_rare <= spare:
+            found = shared[chosen]
+            hashes = found["high"].astype(np.uint64) << np.uint64(32) | found["low"]
+            keys = np.unique(_index_keys(found[np.lexsort((hashes, found["sets"]))], n_rare, spare)).view(np.int64)
+            rows.append((key, size, n_rare, np.sort(hashes).tobytes(), keys))
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
     types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in _SETS.split(", ")])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, size, parts in zip(*(batch.column(c).to_pylist() for c in ("class", "size", "parts")), strict=True):
-                shared = np.frombuffer(b"".join(parts), _SHARED)
-                n_rare, spare = size - len(shared), _spare(size, percent)
-                if n_rare <= spare:
-                    order = np.sort(shared, order=["sets", "high", "low"])
-                    keys = np.unique(_index_keys(order, n_rare, spare)).view(np.int64)
-                    hashes = np.sort(order["high"].astype(np.uint64) << np.uint64(32) | order["low"])
-                    rows.append((key, size, n_rare, hashes.tobytes(), keys))
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return run
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which document has which set, and its size."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(c).to_pylist()), t).astype(u)) for c, t, u in (
+            ("ids", np.int64, np.int64), ("classes", np.int64, np.int64), ("sizes", np.uint32, np.int32))], ["doc_id", "class", "size"])
 
 
 def _linked(percent: int):
@@ -242,6 +253,60 @@ def _hubs(entries: DataFrame, order: Column) -> DataFrame:
         "key", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("class", "size", "component")))
 
 
+def _compared_in_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the classes that are apart from the main component under their keys.
+
+    Those that meet under keys with the same main component are compared with each other
+    and with its members in blocks of ``BLOCK`` sets, inside tasks; only links come out.
+    """
+    cells = entries.groupBy("main", "class").agg(F.max(F.col("component") != F.col("main")).alias("apart"))
+    sizes = cells.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
+    cells = cells.join(sizes, "main").withColumn("block", F.pmod(F.xxhash64("class"), "n_blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    left = cells.where("apart").select("main", "class", F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("apart"))
+    right = cells.select("main", "class", every.alias("i"), F.col("block").alias("j"), F.lit(False).alias("apart"))
+    both = left.unionByName(right).join(sets.select("class", "size", "shingles"), "class")
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (both.repartition(n_tasks, "main", "i", "j").sortWithinPartitions("main", "i", "j")
+            .mapInArrow(_blocks(percent), "a long, b long"))
+
+
+def _blocks(percent: int):
+    """Compare the sets marked ``apart`` with the others of the same block, one block at a time."""
+    def compare(rows: list[tuple]) -> list[tuple[int, int]]:
+        one, two = ([r for r in rows if r[0] == side] for side in (True, False))
+        if not one or not two:
+            return []
+        n = [np.array([r[2] for r in side]) for side in (one, two)]
+        tokens = [np.frombuffer(b"".join(r[3] for r in side), np.uint64) for side in (one, two)]
+        shared, columns = np.intersect1d(*tokens), []
+        same = np.zeros((len(one), len(two)), np.float32)
+        for side, found in zip((one, two), tokens, strict=True):
+            row = np.repeat(np.arange(len(side)), [len(r[3]) // 8 for r in side])
+            at = np.minimum(np.searchsorted(shared, found), max(0, len(shared) - 1))
+            known = shared[at] == found if len(shared) else np.zeros(len(found), bool)
+            columns.append((row[known], at[known]))
+        for first in range(0, len(shared), 4096):
+            parts = []
+            for side, (row, at) in zip((one, two), columns, strict=True):
+                held = np.zeros((len(side), 4096), np.float32)
+                here = (at >= first) & (at < first + 4096)
+                held[row[here], at[here] - first] = 1
+                parts.append(held)
+            same += parts[0] @ parts[1].T
+        linked = 100 * same >= percent * (n[0][:, None] + n[1] - same)
+        return [(one[i][1], two[j][1]) for i, j in zip(*np.nonzero(linked), strict=True) if one[i][1] != two[j][1]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in (
+            "main", "i", "j", "apart", "class", "size", "shingles")), strict=True))
+        for _, block in groupby(rows, lambda r: r[:3]):
+            if links := compare([r[3:] for r in block]):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
+
+    return run
+
+
 def _links(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links between classes, as many as it takes for the components of all links, and those components.
 
@@ -266,10 +331,11 @@ def _links(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
             return links, found
         few = n_pairs <= 100 * n_apart or last is not None and n_apart > last / 2
         if few:
-            others = entries.select("key", *(F.col(c).alias(f"{c}_b") for c in ("class", "size", "component")))
+            new = _compared_in_blocks(entries, sets, percent)
         else:
             others = _hubs(entries.where("component = main"), F.xxhash64("class", "key", F.lit(turn)))
-        links = stored(links.unionByName(_verified(_pairs(apart, others, percent), sets, percent)), "links")
+            new = _verified(_pairs(apart, others, percent), sets, percent)
+        links = stored(links.unionByName(new), "links")
         if few:
             return links, connected_components(links)
         last, turn = n_apart, turn + 1
@@ -288,15 +354,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = 1 + size // BYTES_PER_PART
     dealt = docs.select("doc_id", "text").mapInArrow(_deal(n_parts), _DEALT)
-    found = stored(dealt.groupBy("part").applyInArrow(_count, _FOUND), "shingles")
-    grouped = found.where("shared is not null").groupBy("class").agg(
-        F.max("size").alias("size"), F.collect_list("shared").alias("parts"))
-    sets = stored(grouped.mapInArrow(
-        _index(percent), "class long, size int, n_rare int, shingles binary, keys array<long>"), "sets")
+    found = stored(dealt.groupBy("part").applyInArrow(lambda t: _count(t, n_parts), _FOUND), "shingles")
+    sets = stored(found.select("home", "holders", "holder_sizes", "shared").groupBy("home").applyInArrow(
+        lambda t: _index(t, percent), _SETS), "sets")
     _, joined = _links(sets, percent)
 
     missing = F.lit(np.iinfo(np.int64).min)
-    members = found.where("shared is null").select("class", F.nullif("doc_id", missing).alias("doc_id"), "size")
+    members = found.select("ids", "classes", "sizes").mapInArrow(_members, "doc_id long, class long, size int")
+    members = members.withColumn("doc_id", F.nullif("doc_id", missing))
     classes = members.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     classes = classes.join(joined.withColumnRenamed("vertex", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
