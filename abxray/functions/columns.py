@@ -39,7 +39,7 @@ def seeded_uniform(seed: int | str, purpose: str, *keys: Column | str) -> Column
 
 def percent_rounded(count: Column, total: Column) -> Column:
     """100 * count / total rounded to one decimal, halves to even; NULL when total is 0."""
-    return F.rint(F.try_divide(count.cast("double"), total.cast("double")) * F.lit(1000.0)) / F.lit(10.0)
+    return F.rint(F.try_divide(count.cast("double") * F.lit(1000.0), total.cast("double"))) / F.lit(10.0)
 
 
 def null_flag(c: Column) -> Column:

@@ -48,14 +48,19 @@ def _ciu_columns(y: Column, ymin: Column, ymax: Column) -> dict[str, Column]:
     return {"ci": ci, "cu": cu, "cinfl": ci * (cu - F.lit(0.5))}
 
 
+def _n_tasks(rows: DataFrame) -> int:
+    """Tasks for the samples: an explicit number, as small inputs would else be merged before they multiply."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def feature_samples(rows: DataFrame, ranges: DataFrame, key: str = "hadm_id",
                     grid: int = GRID_POINTS) -> DataFrame:
     """(key, feature, sample, features) with one feature moved: its own value (sample -1),
     both range ends, and ``grid`` evenly spaced points (ends included)."""
     lo, hi, names = _range_maps(ranges)
     names_col = F.array(*[F.lit(n) for n in names])
-    base = rows.select(key, "features").repartition(key)
-    exploded = base.select(key, "features", F.explode(names_col).alias("feature")).select(
+    base = rows.select(key, "features", F.explode(names_col).alias("feature"))
+    exploded = base.repartition(_n_tasks(rows), key, "feature").select(
         key, "features", "feature", F.explode(F.sequence(F.lit(-1), F.lit(grid + 1))).alias("sample")
     )
     low, high = F.try_element_at(lo, F.col("feature")), F.try_element_at(hi, F.col("feature"))
@@ -110,8 +115,8 @@ def concept_box_samples(rows: DataFrame, ranges: DataFrame, concepts: dict[str,
         F.struct(F.lit(c).alias("concept"), F.array(*[F.lit(m) for m in members]).alias("members"))
         for c, members in concepts.items()
     ])
-    base = rows.select(key, "features").repartition(key)
-    exploded = base.select(key, "features", F.inline(groups)).select(
+    base = rows.select(key, "features", F.inline(groups))
+    exploded = base.repartition(_n_tasks(rows), key, "concept").select(
         key, "features", "concept", "members",
         F.explode(F.sequence(F.lit(-2), F.lit(samples - 1))).alias("sample"),
     )

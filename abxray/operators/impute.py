@@ -99,7 +99,7 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, x_mean: np.ndar
     # Directions with (numerically) zero variance carry no signal: X^T y has no
     # component there in exact arithmetic, so drop them instead of dividing noise.
     top = float(eigen_vals.max()) if eigen_vals.size else 0.0
-    keep = eigen_vals > max(top, 0.0) * 1e-10
+    keep = eigen_vals > max(top, 0.0) * 1e-14
     eigen_vals = np.where(keep, eigen_vals, 0.0)
     proj = np.where(keep, eigen_vecs.T @ xty, 0.0)
     var_y = yty / n if n else 0.0
@@ -124,10 +124,8 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, x_mean: np.ndar
     return coef, float(y_mean - x_mean @ coef)
 
 
-# Partitions of the imputation state; each regression collects one partial Gram
-# matrix per partition.  Training tables are sample-sized, so this bounds driver
-# traffic without limiting parallelism in practice.
-MAX_PARTITIONS = 64
+# Partial Gram matrices that are added up on the way, so that few reach the driver.
+GRAMS_AT_ONCE = 64
 ROWS_PER_PARTITION = 50_000
 
 Visit = tuple  # (target index, predictor indices, coefficients, intercept)
@@ -148,16 +146,16 @@ def _blocks(pdf):
     return cur, miss
 
 
-def _gram(state: DataFrame, width: int, target: int, visits: list[Visit]) -> np.ndarray:
-    """Sum of z z^T, z = (1, current values), over rows where key ``target`` is observed.
+def _gram(state: DataFrame, centre: np.ndarray, target: int, visits: list[Visit]) -> np.ndarray:
+    """Sum of z z^T, z = (1, current values - ``centre``), over rows where key ``target`` is observed.
 
     Current values are the round's starting values with this round's earlier
     visits replayed in the task, so the plan stays one scan of the round's
-    checkpoint.  Each task emits one partial upper triangle, so O(keys^2) numbers
-    per partition reach the driver whatever the row count (the state is kept at
-    a bounded number of partitions, see ``MAX_PARTITIONS``).
+    checkpoint.  Centring first keeps small-valued keys exact beside huge ones.
+    Each task emits one partial upper triangle; these are added up in at most
+    ``GRAMS_AT_ONCE`` tasks, so what reaches the driver does not grow with the rows.
     """
-    size = width + 1
+    size = len(centre) + 1
     iu = np.triu_indices(size)
 
     def partial(batches):
@@ -169,13 +167,25 @@ def _gram(state: DataFrame, width: int, target: int, visits: list[Visit]) -> np.
                 continue
             cur, miss = _blocks(pdf)
             cur = _replay(cur, miss, visits)
-            z = cur[~miss[:, target]]
+            z = cur[~miss[:, target]] - centre
             z = np.hstack([np.ones((z.shape[0], 1)), z])
             acc += z.T @ z
         yield pd.DataFrame({"v": [acc[iu]]})
 
+    def added(batches):
+        import pandas as pd
+
+        acc = np.zeros(len(iu[0]))
+        for pdf in batches:
+            for v in pdf["v"]:
+                acc += v
+        yield pd.DataFrame({"v": [acc]})
+
+    grams = state.select("_cur", "_miss").mapInPandas(partial, "v array<double>")
+    if state.rdd.getNumPartitions() > GRAMS_AT_ONCE:
+        grams = grams.repartition(GRAMS_AT_ONCE).mapInPandas(added, "v array<double>")
     gram = np.zeros((size, size))
-    for row in state.select("_cur", "_miss").mapInPandas(partial, "v array<double>").collect():
+    for row in grams.collect():
         gram[iu] += np.asarray(row["v"])
     return gram + np.triu(gram, 1).T
 
@@ -254,7 +264,8 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
     visit_order = sorted((k for k in keys if missing[k] > 0), key=lambda k: (missing[k], keys.index(k)))
     threshold = tol * max((float(stats[k]["absmax"]) for k in keys), default=0.0)
 
-    parts = max(1, min(MAX_PARTITIONS, -(-total // ROWS_PER_PARTITION)))
+    parts = max(1, -(-total // ROWS_PER_PARTITION))
+    centre = np.array([means[k] for k in keys])
     state = _as_arrays(df, column, keys, means).repartition(parts).checkpoint(eager=True).cache()
     rounds: list[list[Visit]] = []
     for _ in range(max_rounds if visit_order else 0):
@@ -262,13 +273,13 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
         for name in visit_order:
             j = keys.index(name)
             others = [i for i in range(len(keys)) if i != j]
-            gram = _gram(state, len(keys), j, visits)
+            gram = _gram(state, centre, j, visits)
             n = gram[0, 0]
             mean = gram[0, 1:] / n
             centred = gram[1:, 1:] - n * np.outer(mean, mean)
             coef, intercept = bayesian_ridge(
                 centred[np.ix_(others, others)], centred[others, j], float(centred[j, j]),
-                mean[others], float(mean[j]), int(round(n)),
+                (centre + mean)[others], float(centre[j] + mean[j]), int(round(n)),
             )
             visits.append((j, np.array(others), coef, intercept))
         previous = state

@@ -42,7 +42,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names a folder every executor can reach, and it is
     used as is.  Only when it is unset (a local run) is a fresh private folder
-    created and registered.
+    created and registered; on a cluster without it this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -52,6 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="abxray-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

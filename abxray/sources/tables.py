@@ -60,8 +60,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
                    "dischtime", "hospital_expire_flag"),
     "d_labitems": ("itemid", "label"),
     "labevents": ("hadm_id", "itemid", "charttime", "valuenum"),
-    "microbiologyevents": ("hadm_id", "interpretation", "org_name", "spec_type_desc"),
-    "prescriptions": ("hadm_id", "drug", "starttime", "stoptime"),
+    "microbiologyevents": ("microevent_id", "hadm_id", "interpretation", "org_name", "spec_type_desc"),
+    "prescriptions": ("pharmacy_id", "hadm_id", "drug", "starttime", "stoptime"),
     "lab_panel": ("position", "feature_name", "match_label"),
     "concept_vocabulary": ("concept", "feature"),
     "antibiotic_names": ("drug_name", "abx_column", "position"),
