@@ -29,6 +29,7 @@ from .components import connected_components
 WORDS = 5
 PERCENT = 75            # of the union that two linked sets share
 RARE = 32               # sets that a shingle may be in to be indexed alone
+MOST_COUNTED = 65_535   # sets a shingle is in, as far as they order shingles; ties go by hash
 GAP = 3                 # positions between two frequent shingles indexed as a pair; see _index_keys
 BYTES_PER_PART = 24 << 20
 SLICE_BYTES = 3 << 20
@@ -119,7 +120,7 @@ def _deal(n_parts: int):
 
 
 _FOUND = "home int, ids binary, classes binary, sizes binary, holders binary, holder_sizes binary, shared binary"
-_SHARED = np.dtype([("sets", "<u4"), ("high", "<u2"), ("low", "<u4")])
+_SHARED = np.dtype([("sets", "<u2"), ("high", "<u2"), ("low", "<u4")])
 
 
 def _count(table: pa.Table, n_homes: int) -> pa.Table:
@@ -145,7 +146,7 @@ def _count(table: pa.Table, n_homes: int) -> pa.Table:
     common = np.repeat(n_sets > 1, n_sets)
     sets, hashes, holder = np.repeat(n_sets, n_sets)[common], hashes[common], holder[common]
     packed = np.empty(len(holder), _SHARED)
-    packed["sets"], packed["low"], packed["high"] = sets, hashes.astype(np.uint32), hashes >> np.uint64(32)
+    packed["sets"], packed["low"], packed["high"] = np.minimum(sets, MOST_COUNTED), hashes.astype(np.uint32), hashes >> np.uint64(32)
     ids, classes, all_sizes = column("ids", np.int64), column("classes", np.uint64), column("sizes", np.uint32)
     known = np.zeros(len(own), np.uint32)
     known[np.searchsorted(own, owner)] = size
@@ -162,6 +163,18 @@ def _count(table: pa.Table, n_homes: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in _FOUND.split(", ")])
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """48-bit hashes in six bytes each."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The hashes that ``_packed`` made ``data`` of."""
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _spare(size: int, percent: int) -> int:
     """How many shingles of a set of this size a linked one may lack."""
     return size - ceil(percent * size / 100)
@@ -201,7 +214,7 @@ def _index(table: pa.Table, percent: int) -> pa.Table:
             found = shared[chosen]
             hashes = found["high"].astype(np.uint64) << np.uint64(32) | found["low"]
             keys = np.unique(_index_keys(found[np.lexsort((hashes, found["sets"]))], n_rare, spare)).view(np.int64)
-            rows.append((key, size, n_rare, np.sort(hashes).tobytes(), keys))
+            rows.append((key, size, n_rare, _packed(np.sort(hashes)), keys))
     columns = zip(*rows, strict=True) if rows else [[]] * 5
     types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in _SETS.split(", ")])
@@ -221,8 +234,7 @@ def _linked(percent: int):
             one, two, m, n = (batch.column(c).to_pylist() for c in ("one", "two", "size_a", "size_b"))
             keep = []
             for x, y, a, b in zip(one, two, m, n, strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.r_[x, y])
+                both = np.sort(np.r_[_unpacked(x), _unpacked(y)])
                 same = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * same >= percent * (a + b - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -239,18 +251,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "size_a", "size_b", "one", "two").mapInArrow(_linked(percent), "a long, b long")
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of different components that meet under an index key and are of similar size."""
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of a class and its key's hub, from different components and of similar size."""
     near = (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-    found = left.join(right, "key").where((F.col("component") != F.col("component_b")) & near)
+    found = met.where((F.col("component") != F.col("component_b")) & near)
     return found.select(F.least("class", "class_b").alias("a"), F.greatest("class", "class_b").alias("b")).distinct()
 
 
 def _hubs(entries: DataFrame, order: Column) -> DataFrame:
-    """One class for each index key, the first by ``order``, as the right side of pairs."""
-    hub = F.min_by(F.struct("class", "size", "component"), order)
+    """One class for each index key, the first by ``order``, and how many classes met there."""
+    hub = F.min(F.struct(order.alias("order"), "class", "size", "component"))
     return entries.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").select(
-        "key", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("class", "size", "component")))
+        "key", F.col("n").alias("met"), *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("class", "size", "component")))
 
 
 def _compared_in_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -278,11 +290,11 @@ def _blocks(percent: int):
         if not one or not two:
             return []
         n = [np.array([r[2] for r in side]) for side in (one, two)]
-        tokens = [np.frombuffer(b"".join(r[3] for r in side), np.uint64) for side in (one, two)]
+        tokens = [_unpacked(b"".join(r[3] for r in side)) for side in (one, two)]
         shared, columns = np.intersect1d(*tokens), []
         same = np.zeros((len(one), len(two)), np.float32)
         for side, found in zip((one, two), tokens, strict=True):
-            row = np.repeat(np.arange(len(side)), [len(r[3]) // 8 for r in side])
+            row = np.repeat(np.arange(len(side)), [len(r[3]) // 6 for r in side])
             at = np.minimum(np.searchsorted(shared, found), max(0, len(shared) - 1))
             known = shared[at] == found if len(shared) else np.zeros(len(found), bool)
             columns.append((row[known], at[known]))
@@ -312,19 +324,23 @@ def _links(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
     Under each key all classes are compared with one hub. While that leaves many apart from
     the largest component under their key, they are compared with other members of it. In
-    the end every class that is still apart is compared with all others under its keys.
+    the end every class that is still apart is compared with all others under its keys. A
+    key whose classes are all in one component can add nothing and is not looked at again.
     """
     index = sets.select(F.explode("keys").alias("key"), "class", "size", "n_rare", F.col("class").alias("component"))
-    links = stored(_verified(_pairs(index, _hubs(index, F.struct("n_rare", "class")), percent), sets, percent), "links")
+    met = stored(index.drop("n_rare").join(_hubs(index, F.col("n_rare")), "key"), "met")
+    links = stored(_verified(_pairs(met, percent), sets, percent), "links")
+    index = met.where("met > 2").select("key", "class", "size")  # two classes have just been compared
     last, turn = None, 0
     while True:
         found = connected_components(links)
-        entries = index.drop("component").join(found.withColumnRenamed("vertex", "class"), "class", "left")
+        entries = index.join(found.withColumnRenamed("vertex", "class"), "class", "left")
         entries = entries.withColumn("component", F.coalesce("component", "class"))
         largest = (entries.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
                    .agg(F.max_by("component", "n").alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
                    .where("n > most"))
         entries = stored(entries.join(largest, "key"), "index")
+        index = entries.select("key", "class", "size")
         apart = entries.where("component != main")
         n_apart, n_pairs = apart.agg(F.count("*"), F.sum("n")).first()
         if not n_apart:
@@ -334,7 +350,7 @@ def _links(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
             new = _compared_in_blocks(entries, sets, percent)
         else:
             others = _hubs(entries.where("component = main"), F.xxhash64("class", "key", F.lit(turn)))
-            new = _verified(_pairs(apart, others, percent), sets, percent)
+            new = _verified(_pairs(apart.join(others, "key"), percent), sets, percent)
         links = stored(links.unionByName(new), "links")
         if few:
             return links, connected_components(links)
