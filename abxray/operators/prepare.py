@@ -94,16 +94,24 @@ MAX_LEVELS = 10_000
 
 
 def fit_one_hot(df: DataFrame, columns: list[str]) -> OneHotEncoding:
-    """Distinct non-null levels of each column, in one aggregation, minus the lowest of each."""
+    """Distinct non-null levels of each column, in one aggregation, minus the lowest of each.
+
+    A column with more than ``MAX_LEVELS`` levels is an error. At most that many levels a
+    column and one more reach the driver, enough to tell.
+    """
     if not columns:
         return OneHotEncoding(())
-    row = df.agg(*[F.collect_set(c).alias(c) for c in columns]).first()
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"))
+                                for c in columns])).alias("cell")
+    distinct = df.select(cells).select("cell.column", "cell.level").where(F.col("level").isNotNull()).distinct()
+    found: dict[str, list[str]] = {c: [] for c in columns}
+    for r in distinct.limit(len(columns) * MAX_LEVELS + 1).collect():
+        found[r["column"]].append(r["level"])
     levels = []
-    for c in columns:
-        values = sorted(row[c])
+    for c, values in found.items():
         if len(values) > MAX_LEVELS:
-            raise ValueError(f"column {c} has {len(values)} levels; too many to one-hot encode")
-        levels.append((c, tuple(values[1:])))
+            raise ValueError(f"column {c} has more than {MAX_LEVELS} levels; too many to one-hot encode")
+        levels.append((c, tuple(sorted(values)[1:])))
     return OneHotEncoding(tuple(levels))
 
 

@@ -219,7 +219,10 @@ def _metrics_row(scored: DataFrame) -> DataFrame:
 
 def select_and_retrain(spark: SparkSession, root: str, model: str = "gradient_boosting",
                        drop: tuple[str, ...] = (), output: str | None = None) -> DataFrame:
-    """Fit on all features, keep those with positive permutation importance, refit on them."""
+    """Fit on all features, keep those with positive permutation importance, refit on them.
+
+    When none is kept, the reduced stage is the majority baseline and is named so.
+    """
     models.validate_model_names([model])
     train, test = _split(spark, root)
     keys = [k for k in map_keys_of(train, "features") if k not in drop]
@@ -239,7 +242,7 @@ def select_and_retrain(spark: SparkSession, root: str, model: str = "gradient_bo
     stages = []
     for stage, clf, n in (("full", full, len(keys)), ("reduced", reduced, len(kept))):
         scored = models.score_rows(test.select("hadm_id", "features", "had_resistance"), clf.scorer())
-        stages.append(_metrics_row(scored).select(F.lit(stage).alias("stage"), F.lit(model).alias("model"),
+        stages.append(_metrics_row(scored).select(F.lit(stage).alias("stage"), F.lit(clf.name).alias("model"),
                                                   F.lit(n).cast("int").alias("n_features"), "*"))
     return stages[0].unionByName(stages[1])
 

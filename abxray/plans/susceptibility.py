@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import impute, metrics, models, susceptibility
 from ..operators.cohort import admission_demographics
 from ..operators.labs import lab_first_peak, panel_features
+from ..operators.prepare import fit_one_hot, missing_indicators
 from ..operators.sampling import group_k_fold as _group_k_fold
 from ..operators.sampling import train_test_split as _split
 from ..sources.tables import read_tables
@@ -81,8 +82,19 @@ def susceptibility_dataset(spark: SparkSession, root: str, k: int = 5, output: s
     return dataset
 
 
+# What was tested, and the admission's categories, as model inputs.
+ENCODED_COLUMNS = ("specimen_type", "organism", "antibiotic_tested", "gender", "race", "insurance", "admission_type")
+
+
 def per_test_features(dataset: DataFrame) -> DataFrame:
-    """microevent_id, hadm_id, fold, a numeric features map and the label is_resistant."""
+    """microevent_id, hadm_id, fold, a numeric features map and the label is_resistant.
+
+    The map holds the numeric columns, lab values, a missing flag for each lab value, hours
+    on each antibiotic, and a 0/1 indicator for each level but the lowest of the
+    ``ENCODED_COLUMNS``.
+    """
+    indicators = fit_one_hot(dataset, list(ENCODED_COLUMNS)).indicator_map()
+    dataset = missing_indicators(dataset)
     entries = [F.lit("age"), F.col("age").cast("double"), F.lit("los_hours"), F.col("los_hours").cast("double"),
                F.lit("hospital_expire_flag"), F.col("hospital_expire_flag").cast("double"),
                F.lit("abx_unique_drugs_count"), F.col("abx_unique_drugs_count").cast("double"),
@@ -91,7 +103,8 @@ def per_test_features(dataset: DataFrame) -> DataFrame:
     firsts = F.transform_keys("lab_first", lambda k, v: F.concat(k, F.lit("_first")))
     peaks = F.transform_keys("lab_max", lambda k, v: F.concat(k, F.lit("_max")))
     hours = F.transform_values("abx_hours", lambda k, v: v.cast("double"))
-    features = F.map_concat(scalars, firsts, peaks, hours).cast("map<string,double>")
+    features = F.map_concat(*[part.cast("map<string,double>") for part in (
+        scalars, firsts, peaks, F.col("lab_missing"), hours, indicators)])
     return dataset.select("microevent_id", "hadm_id", "fold", features.alias("features"),
                           F.col("is_resistant").alias("had_resistance"))
 

@@ -53,3 +53,22 @@ def test_per_test_rows_share_admission_values(spark, sf001):
     tested = t["microbiologyevents"].where("ab_name is not null and interpretation is not null")
     assert m.count() <= tested.select("microevent_id").distinct().count()
     assert m.where((F.col("interpretation") == "R") != (F.col("is_resistant") == 1)).count() == 0
+
+
+def test_per_test_features_tell_tests_of_one_admission_apart(spark):
+    from abxray.plans.susceptibility import per_test_features
+
+    # Made-up rows: two tests of one admission, and one with nothing known but its antibiotic.
+    shared = "cast(map('lactate', {}) as map<string,double>)"
+    rows = spark.sql(" union all ".join(
+        f"select {i} microevent_id, {h} hadm_id, 0 fold, 60 age, 5 los_hours, 0 hospital_expire_flag, "
+        f"0 abx_unique_drugs_count, 0 abx_total_exposure_hours, {shared.format(lab)} lab_first, "
+        f"{shared.format(lab)} lab_max, map('abx_cefepime_hours', 3L) abx_hours, {org} specimen_type, {org} organism, "
+        f"'{drug}' antibiotic_tested, {org} gender, {org} race, {org} insurance, {org} admission_type, 1 is_resistant"
+        for i, h, lab, org, drug in ((1, 10, "2.0", "'A'", "CEFEPIME"), (2, 10, "2.0", "'A'", "VANCOMYCIN"),
+                                     (3, 11, "null", "cast(null as string)", "VANCOMYCIN"))))
+    found = {r["microevent_id"]: r["features"] for r in per_test_features(rows).collect()}
+    assert [found[i]["antibiotic_tested_VANCOMYCIN"] for i in (1, 2, 3)] == [0.0, 1.0, 1.0]
+    assert [found[i]["lactate_first_missing"] for i in (1, 2, 3)] == [0.0, 0.0, 1.0]
+    assert found[1].keys() == found[2].keys() == found[3].keys()
+    assert found[3]["abx_cefepime_hours"] == 3.0 and found[3]["lactate_first"] is None
