@@ -21,8 +21,19 @@ WINDOW = 3
 # Where no element marks the article, a stretch is kept from this share of the longest one.
 SURGE_SHARE = 0.25
 
-_UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b[^>]*+>"
-                     r".*?(?:</\1\s*>|\Z)|<![^>]*+>|<\?[^>]*+>", re.DOTALL | re.IGNORECASE)
+_ATTRIBUTES = r"""(?![\w:-])(?>[^<>"']++|"[^"]*+"|'[^']*+')*+"""
+# Elements that cannot stand inside those that are not read: without an end tag, they end there.
+_OUTSIDE = (r"</?(?:head|body|article|main|section|div|p|h[1-6]|ul|ol|dl|table|blockquote|pre|header|footer|nav|aside|form|figure"
+            r"|center|hr|address|span|b|i|em|strong|img|br)(?![\w:-])")
+# What is not read: comments, declarations, code, and elements whose text is no part of the page.
+# Self-closed ones are empty. Code without an end tag reaches to the end of the head or page.
+_UNREAD = re.compile(
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    rf"|<(?:script|style|noscript|template|svg|iframe|textarea|select|title){_ATTRIBUTES}(?<=/)>"
+    r"|<(script|style)(?![\w:-])[^>]*+>(?:.*?</\1\s*>|.*?(?=</head\s*>|<body\b)|.*)"
+    r"|<(noscript|template|svg|iframe|textarea|select|title)(?![\w:-])[^>]*+>"
+    rf"(?:(?:[^<]++|<(?!/?\2(?![\w:-])))*+</\2\s*>|(?:[^<]++|(?!</\2(?![\w:-])|{_OUTSIDE})<)*+(?:</\2\s*>)?)"
+    r"|<![^>]*+>|<\?[^>]*+>", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"""<(/?)([A-Za-z][\w:-]*+)((?>[^<>"']++|"[^"]*+"|'[^']*+')*+)/?>|<(/?)([A-Za-z][\w:-]*+)([^>]*+)(?:>|\Z)""")
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
@@ -48,7 +59,7 @@ def _set_apart(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element says that it is no part of the article."""
     if tag in ASIDE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in CONTENT or tag in ("html", "body"):
+    if not attributes or tag in CONTENT or tag in ("html", "head", "body"):
         return False
     if _HIDDEN.search(attributes):
         return True

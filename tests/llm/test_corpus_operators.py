@@ -152,6 +152,18 @@ def test_main_text_leaves_out_everything_around_it():
     assert html.main_text("") == "" and html.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>t</title><meta charset=utf-8><script>'<p>'</script><body><p>One<p>Two",
+    "<head><title>t</title><link rel=x><p>One<p>Two",
+    "<head><title>t</head><body><p>One<p>Two",
+    "<p>One <svg class='i'/><p>Two",
+    "<p>One <svg><path d='M0'/><p>Two<svg><text>s</text></svg>",
+    "<p>One<iframe src='x' /><!--><p>Two<!-- c -->",
+])
+def test_missing_end_tags_cost_no_text(page):
+    assert html.main_text(page) == "One\nTwo"
+
+
 def test_rules_count_and_stay_monotone():
     assert rules.text_statistics("a b c a b c #\nx\nx\n \n")[0] == [9, 9, 1, 1, 6]
     x = np.random.default_rng(0).random((600, len(rules.FEATURES)))
