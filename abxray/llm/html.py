@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -53,40 +54,83 @@ ASIDE_NAMES = frozenset(
     "newsletter notice notices notification pagination popup promo promoted promotion recommended related replies search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split())
 HEADER_NAMES = frozenset(["header", "masthead"])
+# Names that leave no doubt where nothing else is named: comments often outweigh the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies cookie cookies consent gdpr".split())
 
 
-def _set_apart(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element says that it is no part of the article."""
+def _names(attributes: str) -> list[set[str]]:
+    """The parts of each class name, id and role."""
+    return [{p.lower() for p in _NAME_PART.findall(name)} for m in _NAMED.finditer(attributes)
+            for name in (m[2] or m[3] or m[4] or "").split()]
+
+
+class _Aside:
+    """An element that says that it is no part of the article, unless it turns out to wrap the article."""
+
+    def __init__(self, outer: _Aside | None, sure: bool, heavy: bool):
+        self.outer, self.sure = outer, sure
+        self.heavy = heavy  # it may hold most of the text and still be no wrapper
+        self.wraps = False
+        self.size = 0       # of the text that no element inside sets apart
+
+    def around(self) -> Iterator[_Aside]:
+        aside = self
+        while aside:
+            yield aside
+            aside = aside.outer
+
+
+def _aside(tag: str, attributes: str, in_article: bool, outer: _Aside | None) -> _Aside | None:
+    """What an element that says that it is no part of the article opens."""
     if tag in ASIDE or tag == "header" and not in_article:
-        return True
+        return _Aside(outer, tag != "form", False)
     if not attributes or tag in CONTENT or tag in ("html", "head", "body"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    parts = {p.lower() for m in _NAMED.finditer(attributes) for p in _NAME_PART.findall(m[2] or m[3] or m[4] or "")}
-    return not parts.isdisjoint(ASIDE_NAMES) or not in_article and not parts.isdisjoint(HEADER_NAMES)
+        return None
+    names = _names(attributes)
+    parts = set().union(*names)
+    if _HIDDEN.search(attributes) or not parts.isdisjoint(ASIDE_NAMES) or not in_article and not parts.isdisjoint(HEADER_NAMES):
+        return _Aside(outer, False, any(n <= ASIDE_NAMES and n & COMMENT_NAMES for n in names))
+    return None
+
+
+def _find_wrappers(asides: list[_Aside], free: int) -> None:
+    """Mark the elements that hold most of the text; ``free`` is the size of what none holds."""
+    for aside in reversed(asides):  # inner ones first
+        if not aside.sure and not aside.wraps and not aside.heavy:
+            aside.wraps = aside.size > free and 2 * aside.size > free + sum(a.size for a in aside.around())
+        if aside.wraps and aside.outer:
+            aside.outer.size += aside.size
+        elif aside.wraps:
+            free += aside.size
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """One line a block: its text, how much of it counts as text, and if it is in an article element."""
     page = _UNREAD.sub(" ", page)
-    lines: list[tuple[str, int, bool]] = []
-    open_tags: list[tuple[str, bool]] = []  # with whether each is set apart
+    lines: list[tuple[str, int, bool, _Aside | None]] = []
+    open_tags: list[tuple[str, _Aside | None]] = []
+    asides: list[_Aside] = []
     text: list[str] = []
-    linked = apart = inside = end = 0
+    current: _Aside | None = None
+    linked = inside = end = free = 0
 
     def close_line() -> None:
-        nonlocal linked
+        nonlocal linked, free
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append((line, 0 if apart else max(0, len(line) - linked), inside > 0))
+            size = max(0, len(line) - linked)
+            lines.append((line, size, inside > 0, current))
+            if current:
+                current.size += size
+            else:
+                free += size
         text.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal apart, inside
-        for tag, set_apart in open_tags[depth:]:
-            apart -= set_apart
+        nonlocal current, inside
+        for tag, aside in reversed(open_tags[depth:]):
+            current = aside.outer if aside else current
             inside -= tag in CONTENT
         del open_tags[depth:]
 
@@ -118,15 +162,23 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 outer -= 1
             if outer is not None and outer >= 0 and tag in LISTED and open_tags[outer][0] in LISTED[tag]:
                 close(outer)
-        set_apart = _set_apart(tag, attributes, inside > 0)
-        if set_apart and tag in INLINE:
+        aside = _aside(tag, attributes, inside > 0, current)
+        if aside and tag in INLINE:
             close_line()
-        open_tags.append((tag, set_apart))
-        apart += set_apart
-        inside += tag in CONTENT
+        open_tags.append((tag, aside))
+        if aside:
+            asides.append(aside)
+            current = aside
+        if tag in CONTENT:
+            inside += 1
+            if tag == "main" or ASIDE_NAMES.isdisjoint(set().union(*_names(attributes))):
+                for wrapper in current.around() if current else ():
+                    wrapper.wraps = not wrapper.sure
     text.append(page[end:])
     close_line()
-    return lines
+    _find_wrappers(asides, free)
+    return [(line, 0 if aside and not all(a.wraps for a in aside.around()) else size, within)
+            for line, size, within, aside in lines]
 
 
 def main_text(page: str) -> str:

@@ -164,6 +164,16 @@ def test_missing_end_tags_cost_no_text(page):
     assert html.main_text(page) == "One\nTwo"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>One<p>Two</main><div class=sidebar><p>Side</div></div>",
+    "<body><form id=f><div class='has-sidebar'><article><p>One<p>Two</article><div class='ad'>Buy</div></div></form>",
+    "<form><p>One<p>Two<div id=comments><p>Much longer than the article.</div></form><p>x",
+    "<p>One<p>Two<div id=comments><article class='comment-body'><p>Much longer than the article.</article></div>",
+])
+def test_wrappers_around_the_article_are_read(page):
+    assert html.main_text(page) == "One\nTwo" + "\nx" * page.endswith("x")
+
+
 def test_rules_count_and_stay_monotone():
     assert rules.text_statistics("a b c a b c #\nx\nx\n \n")[0] == [9, 9, 1, 1, 6]
     x = np.random.default_rng(0).random((600, len(rules.FEATURES)))
