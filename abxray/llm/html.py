@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped to one line per block. The text lengths of each window of lines are
-summed; the main text starts where the sum surges and ends where it dives to nothing.
-Links and blocks that say what they are (menus, adverts, forms, comments) count as empty.
+Markup is stripped to one line per block. Where an article element marks the main text, all
+its lines are taken. Elsewhere the text lengths of each window of lines are summed, links
+counting as empty; the main text starts where the sum first surges and ends where it last
+dives to nothing. Blocks that say what they are (menus, adverts, forms, comments) are left out.
 """
 
 from __future__ import annotations
@@ -10,17 +11,14 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import map_texts
 
-# Lines in a window: so many empty lines in a row end a stretch of text.
+# Lines in a window: the sum dives to nothing after so many empty ones.
 WINDOW = 3
-# Where no element marks the article, a stretch is kept from this share of the longest one.
-SURGE_SHARE = 0.25
 
 _ATTRIBUTES = r"""(?![\w:-])(?>[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 # Elements that cannot stand inside those that are not read: without an end tag, they end there.
@@ -105,7 +103,7 @@ def _find_wrappers(asides: list[_Aside], free: int) -> None:
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """One line a block: its text, how much of it counts as text, and if it is in an article element."""
+    """One line a block that is not set apart: its text, its length without links, and if it is in an article element."""
     page = _UNREAD.sub(" ", page)
     lines: list[tuple[str, int, bool, _Aside | None]] = []
     open_tags: list[tuple[str, _Aside | None]] = []
@@ -116,7 +114,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
     def close_line() -> None:
         nonlocal linked, free
-        line = " ".join(html.unescape("".join(text)).split())
+        line = " ".join("".join(text).split())
         if line:
             size = max(0, len(line) - linked)
             lines.append((line, size, inside > 0, current))
@@ -135,11 +133,11 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         del open_tags[depth:]
 
     for m in _TAG.finditer(page):
-        piece = page[end:m.start()]
+        piece = html.unescape(page[end:m.start()])
         end = m.end()
         if piece:
             text.append(piece)
-            linked += len(piece) if any(t == "a" for t, _ in open_tags[-3:]) else 0
+            linked += len(" ".join(piece.split())) if any(t == "a" for t, _ in open_tags[-3:]) else 0
         closing, tag, attributes = m.group(1, 2, 3) if m[2] else m.group(4, 5, 6)
         tag = tag.lower()
         if tag == "br":
@@ -174,28 +172,22 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             if tag == "main" or ASIDE_NAMES.isdisjoint(set().union(*_names(attributes))):
                 for wrapper in current.around() if current else ():
                     wrapper.wraps = not wrapper.sure
-    text.append(page[end:])
+    text.append(html.unescape(page[end:]))
     close_line()
     _find_wrappers(asides, free)
-    return [(line, 0 if aside and not all(a.wraps for a in aside.around()) else size, within)
-            for line, size, within, aside in lines]
+    return [(line, size, within) for line, size, within, aside in lines if not aside or all(a.wraps for a in aside.around())]
 
 
 def main_text(page: str) -> str:
     r"""The article's blocks in page order, joined by ``\n``; empty if there is none."""
     lines = page_lines(page)
-    if any(within and size for _, size, within in lines):
-        lines = [(line, size if within else 0, within) for line, size, within in lines]
-        share = 0.0
-    else:
-        share = SURGE_SHARE
+    article = [(line, size) for line, size, within in lines if within]
+    # Articles of links alone are teasers if there is other text.
+    if any(size for _, size in article) or article and not any(size for _, size, _ in lines):
+        return "\n".join(line for line, _ in article)
     sizes = [size for _, size, _ in lines]
-    sums = [sum(sizes[max(0, i - WINDOW + 1):i + 1]) for i in range(len(sizes))]
-    # From a surge (the sum leaves zero) to the next dive (it is zero again).
-    stretches = [[i for i, _ in found] for flowing, found in groupby(enumerate(sums), lambda s: s[1] > 0) if flowing]
-    totals = [sum(sizes[i] for i in s) for s in stretches]
-    return "\n".join(lines[i][0] for s, total in zip(stretches, totals, strict=True) if total >= share * max(totals)
-                     for i in s if sizes[i])
+    flowing = [i for i in range(len(sizes)) if sum(sizes[max(0, i - WINDOW + 1):i + 1])]
+    return "\n".join(line for line, _, _ in lines[flowing[0]:flowing[-1] + 1]) if flowing else ""
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

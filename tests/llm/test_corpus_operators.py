@@ -174,6 +174,14 @@ def test_wrappers_around_the_article_are_read(page):
     assert html.main_text(page) == "One\nTwo" + "\nx" * page.endswith("x")
 
 
+def test_every_block_of_the_main_text_is_kept():
+    article = "<article><h1><a href=a>Head</a></h1><p>It is <a href=b>R&amp;D&amp;R&amp;D</a> so<ul><li><a href=c>Source</a></ul></article>"
+    assert html.main_text(f"<p>Before{article}<p>After") == "Head\nIt is R&D&R&D so\nSource"
+    advert = "<div class=ad>Buy</div>" * 3
+    page = f"<nav>Menu</nav><h1>Head</h1>{advert}<p>{'Long text. ' * 20}</p>{advert}<p><a href=a>Source</a><p>End<footer>f</footer>"
+    assert html.main_text(page).split("\n") == ["Head", ("Long text. " * 20).strip(), "Source", "End"]
+
+
 def test_rules_count_and_stay_monotone():
     assert rules.text_statistics("a b c a b c #\nx\nx\n \n")[0] == [9, 9, 1, 1, 6]
     x = np.random.default_rng(0).random((600, len(rules.FEATURES)))
