@@ -24,6 +24,8 @@ from .common import map_texts, stored
 
 MAX_TOKENS = 1024
 END_TOKEN = 2
+# What stands for one token wherever a text holds it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Items that one task packs at a time (about 100 MB).
 ITEMS_PER_TASK = 250_000
 
@@ -40,15 +42,15 @@ def _encodings(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     look-ahead and is half as fast again.
     """
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tuple(tiktoken.Encoding(name, pat_str=_SPLIT + white, mergeable_ranks=merges, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=_SPLIT + white, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
                  for name, white in (("plain", r"\s"), ("full", r"\s+(?!\S)|\s+")))
 
 
 def encode(texts: list[str], ranks: bytes, end_token: int = END_TOKEN) -> Iterator[np.ndarray]:
-    """Token ids of each text, closed by ``end_token``; special tokens in a text are plain text."""
+    """Token ids of each text, closed by ``end_token``; a special token in a text is one token."""
     plain, full = _encodings(ranks)
     for text in texts:
-        ids = (full if _WHITE_RUN.search(text) else plain).encode_ordinary(text)
+        ids = (full if _WHITE_RUN.search(text) else plain).encode(text, allowed_special="all")
         ids.append(end_token)
         yield np.array(ids, "<u4")
 

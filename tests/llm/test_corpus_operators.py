@@ -96,7 +96,6 @@ def test_suffix_array_orders_all_suffixes():
 
 def test_packing_is_gapless_and_holds_the_tokenizer_ids(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs).collect()
     by_sequence = collections.defaultdict(list)
     for p in pieces:
@@ -118,8 +117,7 @@ def test_packing_is_gapless_and_holds_the_tokenizer_ids(docs, texts):
 
 def test_white_space_runs_are_tokenised_alike():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ("a  b \n c\t\td  ", "  x", "it's 12 o'clock!!  \n\n", "<|endoftext|>   y"):
-        tokenizer.encode_special_tokens = True
+    for text in ("a  b \n c\t\td  ", "  x", "it's 12 o'clock!!  \n\n", "<|endoftext|>   y", "a <|endoftext|> b  <|endoftext|>"):
         assert next(packing.encode([text], packing.read_ranks())).tolist()[:-1] == tokenizer.encode(text, add_special_tokens=False).ids
 
 
