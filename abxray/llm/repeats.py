@@ -11,10 +11,12 @@ sorted with a suffix array, and neighbours in it show which strings repeat.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ RUN = 48                # starts in a run at most
 EDGE = RUN - 1          # bytes on either side that only some strings of a run cover
 FREE = EDGE // 2        # of those, bytes that differ within half a run
 BYTES_PER_PART = 16 << 20
+EDGES_PER_KEY = 4096    # beyond them, the edges of a key are split into their strings
 
 _PRIME, _INVERSE = np.uint64(0x100000001B3), np.uint64(pow(0x100000001B3, -1, 1 << 64))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -34,6 +37,8 @@ _PLACE_BITS = np.uint64(28)
 # A run of string starts: first start, the anchor's distance from it, and how many more starts.
 _RUN = np.dtype([("core_low", "<u4"), ("core_high", "<u2"), ("all_low", "<u4"), ("all_high", "<u2"),
                  ("start", "<u4"), ("ahead", "u1"), ("more", "u1")])
+_HOLDER = struct.Struct("<qq")  # a document and a start in it
+_EDGE = "key long, more int, before int, edge binary, holders binary"
 _SPAN = np.dtype([("start", "<u4"), ("ahead", "u1"), ("more", "u1"), ("sure", "u1"), ("open", "u1")])
 
 
@@ -162,8 +167,6 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchor, the others more bytes after it. What a string has besides is ``FREE`` bytes
     long, in ``edge``, where those of the run's strings follow one another.
     """
-    names = ["key", "doc_id", "start", "more", "before", "edge"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     for batch in batches:
         rows = []
         for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans")), strict=True):
@@ -176,9 +179,36 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if is_open and low <= high:
                         shared = data[last:first + LENGTH]
                         key = int.from_bytes(hashlib.blake2b(shared, digest_size=8, person=side).digest(), "little", signed=True)
-                        rows.append((key, doc_id, low, high - low, last - low, data[low:last] + data[first + LENGTH:high + LENGTH]))
-        columns = zip(*rows, strict=True) if rows else [[]] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+                        rows.append((key, high - low, last - low, data[low:last] + data[first + LENGTH:high + LENGTH],
+                                     _HOLDER.pack(doc_id, low)))
+        yield _edge_batch(rows)
+
+
+def _edge_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                      ["key", "more", "before", "edge", "holders"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each string of the edges as an edge of its own, keyed by all its bytes; equal ones are one row."""
+    for batch in batches:
+        found: dict[tuple[int, int, bytes], list[bytes]] = {}
+        for key, more, before, edge, holder in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            doc_id, start = _HOLDER.unpack(holder)
+            for nth in range(more + 1):
+                found.setdefault((key, before - nth, edge[nth:nth + FREE]), []).append(_HOLDER.pack(doc_id, start + nth))
+        yield _edge_batch([
+            (int.from_bytes(hashlib.blake2b(_HOLDER.pack(key, left) + free, digest_size=8).digest(), "little", signed=True),
+             0, left, free, b"".join(holders)) for (key, left, free), holders in found.items()])
+
+
+def spread_edges(edges: DataFrame) -> DataFrame:
+    """``edges`` with those of frequent keys split into strings, so that only equal strings must meet in a task."""
+    frequent = F.broadcast(edges.groupBy("key").count().where(F.col("count") > EDGES_PER_KEY).select("key"))
+    return edges.join(frequent, "key", "left_anti").unionByName(
+        edges.join(frequent, "key", "left_semi").mapInArrow(_strings, _EDGE))
 
 
 def _sorted_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +218,14 @@ def _sorted_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return
     table = pa.Table.from_batches(batches)
     _, group, members = np.unique(table["key"].to_numpy(), return_inverse=True, return_counts=True)
-    shared = members[group] > 1
+    n_holders = pc.binary_length(table["holders"]).to_numpy() // _HOLDER.size
+    shared = (members[group] > 1) | (n_holders > 1)
+    n_holders = n_holders[shared]
     table, group = table.filter(pa.array(shared)), group[shared]
     if not len(group):
         return
     edges = table["edge"].to_pylist()
-    doc_id, start, more, before = (table[c].to_numpy() for c in ("doc_id", "start", "more", "before"))
+    more, before = table["more"].to_numpy(), table["before"].to_numpy()
     sizes = np.array([len(e) for e in edges])
     text = b"".join(edges)
     ranks = np.empty(len(text), np.int64)
@@ -207,9 +239,13 @@ def _sorted_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     data = np.frombuffer(text, np.uint8)
     for k in range(FREE):
         same &= data[at[1:] + k] == data[at[:-1] + k]
-    again = np.r_[False, same] | np.r_[same, False]
+    again = np.r_[False, same] | np.r_[same, False] | (n_holders[row] > 1)
     row, nth = row[again], nth[again]
-    yield pa.RecordBatch.from_arrays([pa.array(doc_id[row]), pa.array(start[row] + nth)], ["doc_id", "start"])
+    holders = np.frombuffer(b"".join(table["holders"].to_pylist()), "<i8").reshape(-1, 2)
+    many = n_holders[row]
+    held = np.repeat((np.cumsum(n_holders) - n_holders)[row] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    yield pa.RecordBatch.from_arrays([pa.array(holders[held, 0]), pa.array(holders[held, 1] + np.repeat(nth, many))],
+                                     ["doc_id", "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,8 +283,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     matched = dealt.groupBy("part").applyInArrow(lambda t: _match(t, n_parts), "home int, docs binary, spans binary")
     spans = stored(matched.groupBy("home").applyInArrow(_gather, "doc_id long, spans binary, n_open int"), "runs")
     edges = docs.join(spans.where("n_open > 0"), "doc_id").select("doc_id", "text", "spans").mapInArrow(
-        _edges, "key long, doc_id long, start long, more int, before int, edge binary")
-    again = edges.repartition(2 * n_parts + 10, "key").mapInArrow(_sorted_edges, "doc_id long, start long")
+        _edges, _EDGE)
+    again = spread_edges(stored(edges, "edges")).repartition(2 * n_parts + 10, "key").mapInArrow(_sorted_edges, "doc_id long, start long")
     starts = stored(again, "starts").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     joined = docs.join(spans.select("doc_id", "spans").join(starts, "doc_id", "left"), "doc_id", "left")
     return joined.select("doc_id", "text", "spans", "starts").mapInArrow(

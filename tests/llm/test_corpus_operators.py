@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from abxray.llm import decontaminate, html, lines, near_duplicates, packing, pii, quality, repeats, rules, toxicity
@@ -87,6 +88,21 @@ def test_removed_bytes_match_counting_all_strings(docs, texts):
         assert found[i].n_spans == len([x for x in bytes(gone).split(b"\0") if x])
 
 
+def test_a_passage_of_many_documents_is_spread_over_tasks(spark, docs, texts, monkeypatch):
+    passage = " ".join(words(77, 60))
+    made = [(i, f"{' '.join(words(i, 9))} {passage} {' '.join(words(i + 999, 9))}", "x") for i in range(1000, 1300)]
+    many = docs.unionByName(spark.createDataFrame(made, SCHEMA))
+    whole = rows(repeats.repeated_text_report(many))
+    dealt = []
+    spread = repeats.spread_edges
+    monkeypatch.setattr(repeats, "EDGES_PER_KEY", 3)
+    monkeypatch.setattr(repeats, "spread_edges", lambda edges: dealt.append(spread(edges)) or dealt[0])
+    assert rows(repeats.repeated_text_report(many)) == whole
+    sizes = dealt[0].groupBy("key").agg(F.count("*").alias("n"), F.countDistinct("edge").alias("n_edges"))
+    assert sizes.where("n > 3 and n_edges > 1").count() == 0
+    test_removed_bytes_match_counting_all_strings(docs, texts)
+
+
 def test_suffix_array_orders_all_suffixes():
     chosen = random.Random(3)
     for _ in range(2000):
