@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_texts
+from .common import map_texts, stored
 
 WINDOW = 13
 # Characters of benchmark text behind one automaton (about 300 MB of memory). A larger
@@ -102,21 +102,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     A passage is ``window`` consecutive words of an item, or the whole item where it is
     shorter; an item without words is never found. ``hits`` lists every word inside a
     passage with its number and its start and end in the original text. Null texts have
-    no words; null items are ignored; repeated items count once. Rows of ``docs`` are
-    told apart by ``doc_id``.
+    no words; null items are ignored; repeated items count once. Each row of ``docs`` gives
+    one row, also where ``doc_id`` is null or repeated.
     """
     kind = ("n_words bigint, hits array<struct<word: bigint, start: bigint, end: bigint>>, items array<string>")
-    parts = [map_texts(docs, _scan(group, window), kind) for group in _item_groups(benchmark)]
-    if len(parts) == 1:
-        return parts[0].withColumn("n_hit", F.size("hits").cast("long"))
+    groups = list(_item_groups(benchmark))
+    if len(groups) == 1:
+        return map_texts(docs, _scan(groups[0], window), kind).withColumn("n_hit", F.size("hits").cast("long"))
+    # Row numbers are stored with the texts, so every scan sees the same ones.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "text"), "numbered")
+    parts = [map_texts(numbered, _scan(group, window), kind, ("_row", "doc_id")) for group in groups]
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
-    return merged.groupBy("doc_id").agg(
+    return merged.groupBy("_row", "doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    ).withColumn("n_hit", F.size("hits").cast("long"))
+    ).drop("_row").withColumn("n_hit", F.size("hits").cast("long"))
 
 
 def contaminated():

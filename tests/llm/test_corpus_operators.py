@@ -148,6 +148,15 @@ def test_benchmark_passages_are_found_at_their_place(spark):
     assert [r.doc_id for r in decontaminate.decontaminate(docs, items).orderBy("doc_id").collect()] == [2, 3]
 
 
+def test_large_benchmarks_give_each_row_its_own_hits(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "only three words"), (None, "x"), (1, "two words"), (1, "only three words, two words"), (2, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("a", "only three words"), ("b", "two words"), ("c", "not there")], "item_id string, text string")
+    found = sorted(map(str, decontaminate.benchmark_hits(docs, items).collect()))
+    monkeypatch.setattr(decontaminate, "AUTOMATON_CHARS", 1)
+    assert sorted(map(str, decontaminate.benchmark_hits(docs, items).collect())) == found and len(found) == 5
+
+
 def test_personal_data_needs_its_checksum():
     # Made-up addresses and numbers.
     text = "Mail joe.x@mail.example.com or +1 (212) 555-0100, card 4539 1488 0343 6467, not 4539 1488 0343 6468; 10.0.0.255 10.0.0.256"
