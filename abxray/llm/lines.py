@@ -39,17 +39,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int =
 
     A line's key is the line without ASCII white space at its ends, with A-Z in lower
     case. Keys of at least ``min_chars`` characters that ``min_docs`` documents or more
-    hold are kept only in the largest ``doc_id`` that has them. Each document sends a
-    key once, counts are summed before they are shuffled, and only documents that lose
-    a line come back.
+    hold are kept only in the largest ``doc_id`` that has them. Repeated rows of one
+    ``doc_id`` count as one document. Each row sends a key once, and only documents that
+    lose a line come back.
     """
     kind = "lines array<struct<a: bigint, b: bigint, positions: array<int>>>"
     lines = map_texts(docs, _long_lines(min_chars), kind).select("doc_id", F.inline("lines"))
     lines = stored(lines, "line-keys")
-    common = (lines.groupBy("a", "b").agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("holder"))
+    common = (lines.groupBy("a", "b").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("holder"))
               .where(F.col("n_docs") >= min_docs))
     return (lines.join(common, ["a", "b"]).where(F.col("doc_id") < F.col("holder"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("positions")).alias("dropped")))
+            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:

@@ -74,6 +74,15 @@ def test_repeated_lines_stay_only_in_the_last_document(docs, texts):
     assert (found[0].text, found[0].n_lines, found[1].n_lines, found[2].text) == ("", 1, 1, texts[2])
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    line = "All of these pages end with the very same line of text."
+    two = spark.createDataFrame([(i, line) for i in (1, 1, 1, 2, 2)], "doc_id long, text string")
+    assert [r.n_dropped for r in lines.drop_repeated_lines(two).collect()] == [0] * 5
+    five = spark.createDataFrame([(i, f"{line}\nx") for i in (1, 1, 2, 3, 4, 5)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_dropped, r.text) for r in lines.drop_repeated_lines(five).collect()) == [
+        (i, 1, "x") for i in (1, 1, 2, 3, 4)] + [(5, 0, f"{line}\nx")]
+
+
 def test_removed_bytes_match_counting_all_strings(docs, texts):
     raw = [(t or "").encode() for t in texts]
     seen = collections.Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
