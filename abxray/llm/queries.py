@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .centroids import centroid_clusters
 from .common import read_table
 from .decontaminate import contamination_report
 from .html import page_text_report
 from .lines import line_dedup_report
 from .near_duplicates import near_duplicate_report
+from .neighbours import nearest_neighbours
 from .packing import pack_documents
 from .pii import personal_data_report
 from .quality import quality_report
@@ -65,3 +67,14 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data_report(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with how tight the clusters are."""
+    return centroid_clusters(read_table(spark, folder, "embeddings"))
