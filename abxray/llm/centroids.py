@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
-from .vectors import finite, matrix, scaled
+from .vectors import finite, matrix, sampled, scaled
 
 SAMPLE = 8192           # vectors that help to choose the pivots
 LIMIT = 1 << 27         # integer components stay within this, so that squared distances fit in a long
@@ -102,16 +102,13 @@ def centroid_clusters(vectors: DataFrame, clusters: int = 8, rounds: int = 10, l
     kept = vectors.where((F.size(vector) == length) & F.col(id).isNotNull() & finite(vector)).select(
         F.col(id).cast("long").alias("vec_id"), scaled(vector, scale, LIMIT).alias("point"))
 
-    def first(label: str, count: int) -> np.ndarray:
-        order = F.sha2(F.concat(F.lit(f"{label}:"), F.col("vec_id").cast("string")), 256)
-        chosen = kept.orderBy(order, "point").limit(count).select("point").toArrow()
-        return matrix(chosen.column("point"), np.int64) if chosen.num_rows else np.zeros((0, length), np.int64)
-
-    centroids = first(str(seed), clusters)
+    order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    centroids = np.array([r.point for r in kept.orderBy(order, "point").limit(clusters).collect()], np.int64)
     if not len(centroids):
         return vectors.sparkSession.createDataFrame([], (
             "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string"))
-    projection = SimplexProjection(np.vstack([centroids, _settled(first("sample", SAMPLE), centroids, rounds)]))
+    sample = sampled(kept, kept.count(), SAMPLE, "vec_id", "point").astype(np.int64)
+    projection = SimplexProjection(np.vstack([centroids, _settled(sample, centroids, rounds)]))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .vectors import Search, finite, matrix, part_count, search_parts, usual_length
+from .vectors import Search, finite, matrix, part_count, sampled, search_parts, usual_length
 
 SAMPLE = 32_768         # vectors that the centroids and the ratio are fitted on
 LIST_ROWS = 256         # vectors of the table for each centroid, up to one for each 16 sampled vectors
@@ -207,11 +207,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id:
         .where((F.size("values") == length) & F.col("vec_id").isNotNull() & finite("values")
                & F.exists("values", lambda x: x != 0)) for df in (vectors, queries))
     total = usable.count()
-    part_of_all = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(max(total, 1))) < sample
-    drawn = usable.where(part_of_all).orderBy("vec_id", "values").select("values").toArrow()
-    if not drawn.num_rows:
+    drawn = sampled(usable, total, sample, "vec_id", "values")
+    if not len(drawn):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    drawn = matrix(drawn.column("values"), np.float64)
     count = 2 ** int(np.log2(max(1, min(total // list_rows, len(drawn) // 16))))
     graph = CentroidGraph.of(balanced_centroids(drawn, count))
     ratio = measured_ratio(graph, drawn, k)

@@ -39,6 +39,14 @@ def matrix(column: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
     return values.reshape(len(lists), -1)
 
 
+def sampled(vectors: DataFrame, total: int, size: int, id: str, vector: str) -> np.ndarray:
+    """About ``size`` of the ``total`` vectors, chosen by a hash of their id and never over twice as many."""
+    chosen = vectors.where(F.pmod(F.xxhash64(id, F.lit("sample")), F.lit(max(total, 1))) < size)
+    column = chosen.select(vector).limit(2 * size).toArrow().column(vector)
+    rows = matrix(column, np.float64) if len(column) else np.zeros((0, 1))
+    return rows[np.lexsort(rows.T)]
+
+
 def part_count(spark, rows: int, most: int, least: int) -> int:
     """Parts of at most ``most`` rows; more of them while cores are idle and parts hold over ``least`` rows."""
     return max(1, -(-rows // most), min(spark.sparkContext.defaultParallelism, rows // least))
