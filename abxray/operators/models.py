@@ -6,9 +6,9 @@ with a ``probability`` column (class-1 probability): a fitted MLlib model, a
 column expression, or a user function.  Importance and explanation jobs take a
 scorer, so they work for any model.
 
-Six classifiers are offered under stable names.  Trees and boosting fit with
-MLlib; logistic regression fits by distributed Newton steps.  Only model
-parameters live on the driver.
+Six classifiers are offered under stable names.  The single tree and the forest
+fit with MLlib, boosting on binned features (``boosting``), logistic regression by
+distributed Newton steps.  Only model parameters live on the driver.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import seeded_uniform
+from .boosting import BoostedTrees, fit_boosted_trees
 from .common import map_keys_of
 from .sampling import with_class_weights
 
@@ -93,25 +94,25 @@ class FittedClassifier:
             for k, wk in zip(self.keys, weights):
                 eta = eta + F.lit(wk) * F.try_element_at("features", F.lit(k))
             return df.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)))
-        assembled = df.withColumn("_fv", feature_vector(self.keys))
+        if isinstance(self.model, BoostedTrees):
+            return batch_scorer(lambda: self.model.probability, self.keys)(df)
         model = self.model.copy()
         model.setFeaturesCol("_fv")
-        model.setProbabilityCol("_prob")
-        model.setPredictionCol("_pred")
-        if hasattr(model, "setRawPredictionCol"):
-            model.setRawPredictionCol("_raw")
-        out = model.transform(assembled)
-        return out.withColumn("probability", vector_to_array("_prob")[1]).drop("_fv", "_prob", "_pred", "_raw")
+        model.setPredictionCol("probability")  # each leaf predicts its share of class 1
+        return model.transform(df.withColumn("_fv", feature_vector(self.keys))).drop("_fv")
 
     def scorer(self) -> Scorer:
         return self.score
 
 
 def _prepared(train: DataFrame, keys: list[str], label: str) -> DataFrame:
-    return train.select(feature_vector(keys).alias("_fv"), F.col(label).cast("double").alias("_label"),
-                        *[c for c in train.columns if c in ("weight", "_valid")])
+    return train.select(feature_vector(keys).alias("_fv"), F.col(label).cast("double").alias("_label"))
 
 
+# Trees are grown as regressions on the 0/1 label.  Its variance is half the Gini impurity, so the
+# splits are the same, and each leaf keeps its share of class 1: MLlib's classification trees
+# merge sibling leaves that predict the same class, which loses their different shares.
+
 # Execution settings for MLlib tree learners (no effect on the fitted trees): node ids
 # are cached between levels instead of recomputed, more node statistics are
 # aggregated per pass, and the node-id lineage is checkpointed every 10 rounds.
@@ -194,77 +195,40 @@ def fit_logistic(train: DataFrame, keys: list[str], label: str = "had_resistance
 def fit_decision_tree(train: DataFrame, keys: list[str], label: str = "had_resistance", seed: int = 42,
                       **_) -> FittedClassifier:
     """One Gini tree of depth at most 4; probability is the leaf's share of class 1."""
-    dt = DecisionTreeClassifier(featuresCol="_fv", labelCol="_label", maxDepth=4, impurity="gini", maxBins=255,
-                                minInstancesPerNode=1, seed=seed)
+    dt = DecisionTreeRegressor(featuresCol="_fv", labelCol="_label", maxDepth=4, impurity="variance", maxBins=255,
+                               minInstancesPerNode=1, seed=seed)
     return FittedClassifier("decision_tree", keys, dt.fit(_prepared(train, keys, label)))
 
 
-def fit_random_forest(train: DataFrame, keys: list[str], label: str = "had_resistance", seed: int = 42,
+def fit_random_forest(train: DataFrame, keys: list[str], label: str = "had_resistance", seed: int = 42, trees: int = 100,
                       **_) -> FittedClassifier:
-    """100 bootstrapped Gini trees, sqrt(features) tried per split, depth limited only by MLlib (30)."""
-    rf = RandomForestClassifier(featuresCol="_fv", labelCol="_label", numTrees=100, maxDepth=30,
-                                featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                subsamplingRate=1.0, minInstancesPerNode=1, maxBins=255, seed=seed,
-                                **TREE_TUNING)
+    """Bootstrapped Gini trees, sqrt(features) tried per split, depth limited only by MLlib (30)."""
+    rf = RandomForestRegressor(featuresCol="_fv", labelCol="_label", numTrees=trees, maxDepth=30,
+                               featureSubsetStrategy="sqrt", impurity="variance", bootstrap=True,
+                               subsamplingRate=1.0, minInstancesPerNode=1, maxBins=255, seed=seed,
+                               **TREE_TUNING)
     return FittedClassifier("random_forest", keys, rf.fit(_prepared(train, keys, label)))
 
 
-def fit_gradient_boosting(train: DataFrame, keys: list[str], label: str = "had_resistance", seed: int = 42,
-                          **_) -> FittedClassifier:
+def fit_gradient_boosting(train: DataFrame, keys: list[str], label: str = "had_resistance", **_) -> FittedClassifier:
     """Classic boosting on log loss: 100 depth-3 regression trees, rate 0.1, all rows every round."""
-    gbt = GBTClassifier(featuresCol="_fv", labelCol="_label", maxIter=100, maxDepth=3, stepSize=0.1,
-                        subsamplingRate=1.0, lossType="logistic", maxBins=255, seed=seed, **TREE_TUNING)
-    return FittedClassifier("gradient_boosting", keys, gbt.fit(_prepared(train, keys, label)))
-
-
-def _stopping_round(losses: list[float], patience: int, tol: float = 1e-7) -> int:
-    """Rounds kept under early stopping: stop once ``patience`` rounds fail to beat the loss before them."""
-    for m in range(patience + 1, len(losses) + 1):
-        reference = losses[m - patience - 1]
-        if not any(loss < reference - tol for loss in losses[m - patience:m]):
-            return m
-    return len(losses)
+    model = fit_boosted_trees(train, keys, label, rounds=100, depth=3, rate=0.1, by_count=True)
+    return FittedClassifier("gradient_boosting", keys, model, info={"rounds": len(model.trees)})
 
 
 def fit_hist_boosting(train: DataFrame, keys: list[str], label: str = "had_resistance", seed: int = 42,
                       max_rounds: int = 300, patience: int = 20, validation_fraction: float = 0.1,
                       **_) -> FittedClassifier:
-    """Boosted depth-5 trees on 255-bin features, balanced class weights and early stopping.
-
-    A seeded 10% of training rows is held out; boosting runs on the rest and the
-    held-out log loss is evaluated after every round.  Boosting stops at the round
-    where ``patience`` rounds brought no improvement.  Rounds are grown in
-    doubling budgets and the model is refitted at the stopping round (MLlib trees
-    are deterministic without subsampling, so a refit reproduces those rounds).
-    MLlib has no L2 penalty on leaf values; none is applied.
+    """Boosted depth-5 trees on 255-bin features, rate 0.05, L2 penalty 0.1, balanced class weights.
+
+    A seeded 10% of training rows is held out, and boosting stops once ``patience``
+    rounds brought no lower loss on them.
     """
-    weighted = with_class_weights(train, label)
-    marked = weighted.withColumn("_valid", seeded_uniform(seed, "early_stopping", "hadm_id")
-                                 < F.lit(validation_fraction))
-    fit_rows = _prepared(marked.where(~F.col("_valid")), keys, label).cache()
-    valid_rows = _prepared(marked.where(F.col("_valid")), keys, label)
-
-    def booster(rounds: int) -> GBTClassifier:
-        return GBTClassifier(featuresCol="_fv", labelCol="_label", weightCol="weight", maxIter=rounds,
-                             maxDepth=5, stepSize=0.05, minInstancesPerNode=20, maxBins=255,
-                             subsamplingRate=1.0, lossType="logistic", seed=seed, **TREE_TUNING)
-
-    has_valid = valid_rows.limit(1).count() > 0
-    budget = min(max_rounds, 2 * patience) if has_valid else max_rounds
-    while True:
-        model = booster(budget).fit(fit_rows)
-        rounds = budget
-        if not has_valid:
-            break
-        losses = list(model.evaluateEachIteration(valid_rows))
-        rounds = _stopping_round(losses, patience)
-        if rounds < budget or budget == max_rounds:
-            break
-        budget = min(max_rounds, 2 * budget)
-    if rounds < budget:
-        model = booster(rounds).fit(fit_rows)
-    fit_rows.unpersist()
-    return FittedClassifier("hist_gradient_boosting", keys, model, info={"rounds": rounds})
+    model = fit_boosted_trees(
+        with_class_weights(train, label), keys, label, rounds=max_rounds, depth=5, rate=0.05, l2=0.1, least_rows=20,
+        weight=F.col("weight"), held_out=seeded_uniform(seed, "early_stopping", "hadm_id") < F.lit(validation_fraction),
+        patience=patience)
+    return FittedClassifier("hist_gradient_boosting", keys, model, info={"rounds": len(model.trees)})
 
 
 FITTERS = {
