@@ -9,7 +9,7 @@ replays more than those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -96,16 +96,32 @@ def _read(batch: pa.RecordBatch, trees: list[Tree]) -> tuple[np.ndarray, ...]:
     return bins, label, weight, held_out, score
 
 
+_SUMS = "feature int, places binary, sums binary"
+
+
+def _packed(features: Iterable[int], sums: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """For each feature the sums of its bins that have rows (most bins of a small node have none)."""
+    places = [np.flatnonzero(s[:, 2]) for s in sums]
+    return pa.RecordBatch.from_arrays([
+        pa.array(features, pa.int32()), pa.array([p.astype(np.int32).tobytes() for p in places], pa.binary()),
+        pa.array([s[p].tobytes() for s, p in zip(sums, places, strict=True)], pa.binary())], ["feature", "places", "sums"])
+
+
+def _add(total: np.ndarray, places: bytes, sums: bytes) -> None:
+    total[np.frombuffer(places, np.int32)] += np.frombuffer(sums).reshape(-1, 3)
+
+
 def _level_sums(state: DataFrame, tasks: int, width: int, trees: list[Tree], tree: Tree, level: int) -> tuple[np.ndarray, float, float]:
     """Gradient, curvature and row count by (node of the level, feature, bin), and the held-out loss and weight."""
     first, count = 2 ** level - 1, 2 ** level
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, loss = np.zeros((width, count * (BINS + 1), 3)), np.zeros(2)
+        sums = np.zeros((width + 1, count * (BINS + 1), 3))  # the last one holds the held-out loss and weight
         for batch in filter(len, batches):
             bins, label, weight, held_out, score = _read(batch, trees)
             if level == 0:
-                loss += [(weight * (np.logaddexp(0, score) - label * score))[held_out].sum(), weight[held_out].sum()]
+                loss = weight * (np.logaddexp(0, score) - label * score)
+                sums[width, 0] += loss[held_out].sum(), weight[held_out].sum(), held_out.sum()
             node = tree.nodes(bins, tree.cut) - first
             rows = np.flatnonzero(~held_out & (node >= 0))
             p = 1 / (1 + np.exp(-score[rows]))
@@ -114,49 +130,47 @@ def _level_sums(state: DataFrame, tasks: int, width: int, trees: list[Tree], tre
                 place = node[rows] * (BINS + 1) + bins[rows, i]
                 for j, amount in enumerate(amounts):
                     sums[i, :, j] += np.bincount(place, amount, count * (BINS + 1))
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *range(width)], pa.int32()), pa.array(
-            [loss.tobytes(), *(s.tobytes() for s in sums)], pa.binary())], ["feature", "sums"])
+        yield _packed(range(width + 1), sums)
 
     def added(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(s.as_py()) for part in parts for s in part.column("sums"))
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["feature", "sums"])
+        total = np.zeros((count * (BINS + 1), 3))
+        for part in parts:
+            for places, sums in zip(part.column("places").to_pylist(), part.column("sums").to_pylist(), strict=True):
+                _add(total, places, sums)
+        yield _packed([key[0].as_py()], [total])
 
-    sums = state.mapInArrow(partial, "feature int, sums binary")
+    sums = state.mapInArrow(partial, _SUMS)
     if tasks > SUMS_AT_ONCE:
-        sums = sums.groupBy("feature").applyInArrow(added, "feature int, sums binary")
-    total, loss = np.zeros((width, count * (BINS + 1) * 3)), np.zeros(2)
+        sums = sums.groupBy("feature").applyInArrow(added, _SUMS)
+    total = np.zeros((width + 1, count * (BINS + 1), 3))
     for row in sums.collect():
-        if row["feature"] < 0:
-            loss += np.frombuffer(row["sums"])
-        else:
-            total[row["feature"]] += np.frombuffer(row["sums"])
-    return total.reshape(width, count, BINS + 1, 3).transpose(1, 0, 2, 3), *loss
+        _add(total[row["feature"]], row["places"], row["sums"])
+    return total[:width].reshape(width, count, BINS + 1, 3).transpose(1, 0, 2, 3), *total[width, 0, :2]
 
 
-def _grow(tree: Tree, sums: np.ndarray, level: int, depth: int, edges: list[np.ndarray], rate: float, l2: float,
-          least_rows: int, by_count: bool) -> bool:
-    """Give the nodes of a level their values, and split those that gain by it; True if one was split."""
-    split = False
-    for place, node_sums in enumerate(sums):
-        node = 2 ** level - 1 + place
-        gradient, curvature, rows = node_sums[0].sum(0)
-        if not rows:
-            continue
-        tree.value[node] = -rate * gradient / (curvature + l2) if curvature + l2 > 1e-12 else 0.0
-        if level == depth:
-            continue
-        left = node_sums.cumsum(1)[:, :-1]
-        right = node_sums.sum(1, keepdims=True) - left
+def _grow(tree: Tree, sums: np.ndarray, level: int, edges: list[np.ndarray], rate: float, l2: float, least_rows: int,
+          by_count: bool) -> bool:
+    """Split the nodes of a level that gain by it and give their children values; True if one was split."""
+    def step(part: np.ndarray) -> float:
+        return -rate * part[0] / (part[1] + l2) if part[1] + l2 > 1e-12 else 0.0
 
-        def worth(part: np.ndarray) -> np.ndarray:
-            return part[..., 0] ** 2 / np.maximum(part[..., 2] if by_count else part[..., 1] + l2, 1e-12)
+    def worth(part: np.ndarray) -> np.ndarray:
+        return part[..., 0] ** 2 / np.maximum(part[..., 2] if by_count else part[..., 1] + l2, 1e-12)
 
-        gain = worth(left) + worth(right) - worth(node_sums.sum(1, keepdims=True))
+    split = False
+    for node, node_sums in enumerate(sums, 2 ** level - 1):
+        whole = node_sums[0].sum(0)
+        if level == 0:
+            tree.value[0] = step(whole)
+        left = node_sums.cumsum(1)[:, :-1]
+        right = whole - left
+        gain = worth(left) + worth(right) - worth(whole)
         gain[(left[..., 2] < least_rows) | (right[..., 2] < least_rows)] = 0
         feature, cut = np.unravel_index(np.argmax(gain), gain.shape)
         if gain[feature, cut] > 1e-9:
             tree.feature[node], tree.cut[node], tree.threshold[node] = feature, cut, edges[feature][cut]
-            tree.value[node], split = 0.0, True
+            tree.value[[node, 2 * node + 1, 2 * node + 2]] = 0.0, step(left[feature, cut]), step(right[feature, cut])
+            split = True
     return split
 
 
@@ -190,7 +204,7 @@ def fit_boosted_trees(train: DataFrame, keys: list[str], label: str, rounds: int
     tasks = -(-sum(r["n"] for r in of.values()) // ROWS_PER_PARTITION)
     state = _binned(marked.withColumn("score", F.lit(model.start)), keys, edges).repartition(tasks).checkpoint().cache()
 
-    def stored(state: DataFrame, trees: list[Tree]) -> DataFrame:
+    def stored(trees: list[Tree]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 yield batch.set_column(4, "score", pa.array(_read(batch, trees)[-1]))
@@ -202,16 +216,16 @@ def fit_boosted_trees(train: DataFrame, keys: list[str], label: str, rounds: int
     recent: list[Tree] = []
     while True:
         tree = Tree.empty(depth)
-        for level in range(depth + 1):
+        for level in range(depth):
             sums, loss, loss_weight = _level_sums(state, tasks, len(keys), recent, tree, level)
             if level == 0 and loss_weight:
                 model.losses.append(loss / loss_weight)
             if level == 0 and (len(model.trees) == rounds or stopped(model.losses, patience)):
                 state.unpersist()
                 return model
-            if not _grow(tree, sums, level, depth, edges, rate, l2, least_rows, by_count):
+            if not _grow(tree, sums, level, edges, rate, l2, least_rows, by_count):
                 break
         model.trees.append(tree)
         recent.append(tree)
         if len(recent) == TREES_REPLAYED:
-            state, recent = stored(state, recent), []
+            state, recent = stored(recent), []

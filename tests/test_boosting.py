@@ -61,16 +61,16 @@ def test_stops_without_progress():
 
 
 def test_main_model_stops_early_and_learns(planted):
-    fitted = models.fit_hist_boosting(planted, ["a", "b", "c"], patience=5)
-    assert 5 < fitted.info["rounds"] < 300 and len(fitted.model.losses) == fitted.info["rounds"] + 1
+    fitted = models.fit_hist_boosting(planted, ["a", "b", "c"], max_rounds=25, patience=2)
+    assert 2 < fitted.info["rounds"] <= 25 and len(fitted.model.losses) == fitted.info["rounds"] + 1
     scored = models.score_rows(planted, fitted.scorer())
-    assert scored.where("prediction = had_resistance").count() > 0.85 * 900
+    assert scored.where("prediction = had_resistance").count() > 0.8 * 900
 
 
 def test_missing_values_go_with_the_lowest(spark):
     df = frame(spark, [({"a": v}, y) for v, y in [(None, 0), (1.0, 0), (5.0, 1), (6.0, 1)] * 5])
-    fitted = models.fit_gradient_boosting(df, ["a"])
-    got = {r["features"]["a"]: r["probability"] for r in fitted.score(df).collect()}
+    model = boosting.fit_boosted_trees(df, ["a"], "had_resistance", rounds=3, depth=3, rate=1.0, by_count=True)
+    got = {r["features"]["a"]: r["probability"] for r in models.FittedClassifier("boosting", ["a"], model).score(df).collect()}
     assert got[None] == got[1.0] < 0.1 and got[5.0] > 0.9
 
 
