@@ -127,6 +127,8 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, x_mean: np.ndar
 # Partial Gram matrices that are added up on the way, so that few reach the driver.
 GRAMS_AT_ONCE = 64
 ROWS_PER_PARTITION = 50_000
+# Visits after which the current values are stored; no scan replays more than these.
+VISITS_REPLAYED = 16
 
 Visit = tuple  # (target index, predictor indices, coefficients, intercept)
 
@@ -149,9 +151,8 @@ def _blocks(pdf):
 def _gram(state: DataFrame, centre: np.ndarray, target: int, visits: list[Visit]) -> np.ndarray:
     """Sum of z z^T, z = (1, current values - ``centre``), over rows where key ``target`` is observed.
 
-    Current values are the round's starting values with this round's earlier
-    visits replayed in the task, so the plan stays one scan of the round's
-    checkpoint.  Centring first keeps small-valued keys exact beside huge ones.
+    Current values are the stored ones with the few ``visits`` since then replayed
+    in the task, so the plan stays one scan of the last checkpoint.  Centring first keeps small-valued keys exact beside huge ones.
     Each task emits one partial upper triangle; these are added up in at most
     ``GRAMS_AT_ONCE`` tasks, so what reaches the driver does not grow with the rows.
     """
@@ -190,10 +191,9 @@ def _gram(state: DataFrame, centre: np.ndarray, target: int, visits: list[Visit]
     return gram + np.triu(gram, 1).T
 
 
-def _apply_round(state: DataFrame, visits: list[Visit]) -> DataFrame:
-    """Apply a round's visits to every row; ``_delta`` holds each row's largest change."""
-    base = state.drop("_delta") if "_delta" in state.columns else state
-    schema = T.StructType(list(base.schema.fields) + [T.StructField("_delta", T.DoubleType(), True)])
+def _apply(state: DataFrame, visits: list[Visit]) -> DataFrame:
+    """Apply visits to every row; ``_delta`` grows to the row's largest change so far, if ``state`` has it."""
+    tracked = "_delta" in state.columns
 
     def apply(batches):
         for pdf in batches:
@@ -202,12 +202,12 @@ def _apply_round(state: DataFrame, visits: list[Visit]) -> DataFrame:
             cur, miss = _blocks(pdf)
             before = cur.copy()
             cur = _replay(cur, miss, visits)
-            out = pdf.drop(columns=[c for c in ("_delta",) if c in pdf.columns])
-            out["_cur"] = list(cur)
-            out["_delta"] = np.abs(cur - before).max(axis=1) if cur.shape[1] else 0.0
-            yield out
+            pdf["_cur"] = list(cur)
+            if tracked:
+                pdf["_delta"] = np.maximum(pdf["_delta"], np.abs(cur - before).max(axis=1))
+            yield pdf
 
-    return state.mapInPandas(apply, schema)
+    return state.mapInPandas(apply, state.schema)
 
 
 @dataclass
@@ -222,7 +222,7 @@ class IterativeImputer:
         """Replay the fitted rounds on ``df``; observed cells never change."""
         state = _as_arrays(df, column, self.keys, self.means)
         for visits in self.rounds:
-            state = _apply_round(state, visits).drop("_delta").checkpoint(eager=True)
+            state = _apply(state, visits).checkpoint(eager=True)
         return _back_to_map(state, column, self.keys)
 
 
@@ -248,7 +248,8 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
     values of all other keys over rows where it is observed, and overwrites only
     its missing cells.  Stops after ``max_rounds`` or once a round's largest
     change is below ``tol`` times the largest absolute observed value.  A visit
-    costs one scan; each round is checkpointed to the shared checkpoint folder.
+    costs one scan; every few visits the values are checkpointed to the shared
+    checkpoint folder, so a late visit of a round costs no more than an early one.
     """
     checkpoint_dir(df.sparkSession)
     order = map_keys_of(df, column)
@@ -270,10 +271,12 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
     rounds: list[list[Visit]] = []
     for _ in range(max_rounds if visit_order else 0):
         visits: list[Visit] = []
-        for name in visit_order:
+        recent: list[Visit] = []
+        state = state.withColumn("_delta", F.lit(0.0))
+        for place, name in enumerate(visit_order, 1):
             j = keys.index(name)
             others = [i for i in range(len(keys)) if i != j]
-            gram = _gram(state, centre, j, visits)
+            gram = _gram(state, centre, j, recent)
             n = gram[0, 0]
             mean = gram[0, 1:] / n
             centred = gram[1:, 1:] - n * np.outer(mean, mean)
@@ -281,10 +284,11 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
                 centred[np.ix_(others, others)], centred[others, j], float(centred[j, j]),
                 (centre + mean)[others], float(centre[j] + mean[j]), int(round(n)),
             )
-            visits.append((j, np.array(others), coef, intercept))
-        previous = state
-        state = _apply_round(state, visits).checkpoint(eager=True).cache()
-        previous.unpersist()
+            recent.append((j, np.array(others), coef, intercept))
+            if len(recent) == VISITS_REPLAYED or place == len(visit_order):
+                previous, state = state, _apply(state, recent).checkpoint(eager=True).cache()
+                previous.unpersist()
+                visits, recent = visits + recent, []
         rounds.append(visits)
         delta = state.agg(F.max("_delta").alias("d")).first()["d"]
         state = state.drop("_delta")

@@ -138,3 +138,32 @@ def test_batch_scorer_matches_expression_scorer(spark):
     left = {r["hadm_id"]: r["probability"] for r in batch(df).collect()}
     right = {r["hadm_id"]: r["probability"] for r in expr(df).collect()}
     assert left.keys() == right.keys() and all(abs(left[k] - right[k]) < 1e-12 for k in left)
+
+
+def test_iterative_imputation_is_the_same_however_often_values_are_stored(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(60, 5)) @ random.normal(size=(5, 5))
+    rows = [(i, {f"f{j}": None if (i * 7 + j * 3) % 11 == j else float(v) for j, v in enumerate(r)}, 0) for i, r in enumerate(x)]
+    df = _features(spark, rows)
+
+    def imputed():
+        return sorted((r["hadm_id"], sorted(r["features"].items())) for r in impute.impute_iterative(df, max_rounds=2).collect())
+
+    whole = imputed()
+    monkeypatch.setattr(impute, "VISITS_REPLAYED", 2)
+    replayed = []
+    gram = impute._gram
+    monkeypatch.setattr(impute, "_gram", lambda state, centre, j, visits: replayed.append(len(visits)) or gram(state, centre, j, visits))
+    assert imputed() == whole and max(replayed) == 1
+
+
+def test_permuted_rows_carry_one_donor_value(spark):
+    df = _planted(spark, 40)
+    seen = []
+
+    def scorer(rows):
+        seen.append(rows.columns)
+        return rows.withColumn("probability", F.when(F.col("features")["a"] > 0, 1.0).otherwise(0.0))
+
+    importance.permutation_importance(df, scorer, repeats=2).collect()
+    assert seen[1] == ["hadm_id", "t", "had_resistance", "feature", "features"]
