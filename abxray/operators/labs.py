@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import broadcast_if_small
+from .quantiles import interpolated_quantiles
 
 
 def panel_items(d_labitems: DataFrame, lab_panel: DataFrame) -> DataFrame:
@@ -31,13 +32,14 @@ def panel_features(lab_panel: DataFrame) -> list[str]:
     return [r["feature_name"] for r in lab_panel.orderBy("position").select("feature_name").collect()]
 
 
-def tag_lab_events(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFrame) -> DataFrame:
-    """Tagged lab events as a bag: hadm_id, charttime, valuenum, feature_name."""
+def tag_lab_events(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFrame,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tagged lab events as a bag: hadm_id, charttime, valuenum, feature_name, and the columns ``keep``."""
     events = labevents.where(F.col("hadm_id").isNotNull() & F.col("valuenum").isNotNull()).select(
-        "hadm_id", "itemid", "charttime", "valuenum"
+        "hadm_id", "itemid", "charttime", "valuenum", *keep
     )
     items = broadcast_if_small(panel_items(d_labitems, lab_panel))
-    return events.join(items, "itemid", "inner").select("hadm_id", "charttime", "valuenum", "feature_name")
+    return events.join(items, "itemid", "inner").select("hadm_id", "charttime", "valuenum", "feature_name", *keep)
 
 
 def first_peak_long(tagged: DataFrame) -> DataFrame:
@@ -88,3 +90,24 @@ def lab_first_peak(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataF
     """hadm_id with lab_first and lab_max maps covering every panel feature."""
     long = lab_first_peak_long(labevents, d_labitems, lab_panel)
     return first_peak_maps(long, panel_features(lab_panel))
+
+
+def lab_unit_outliers(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFrame) -> DataFrame:
+    """Per panel feature, how many values lie far outside its usual range, and in how many admissions.
+
+    The range reaches three times the distance between the quartiles beyond them, which
+    results in a wrong unit overstep by far. A feature without events has no range.
+    """
+    events = tag_lab_events(labevents, d_labitems, lab_panel, keep=("labevent_id",)).dropDuplicates(["labevent_id", "feature_name"])
+    quartiles = interpolated_quantiles(events, "feature_name", "valuenum", {"q1": 0.25, "q3": 0.75})
+    reach = 3 * (F.col("q3") - F.col("q1"))
+    bounds = quartiles.select("feature_name", (F.col("q1") - reach).alias("lower_bound"), (F.col("q3") + reach).alias("upper_bound"))
+    low, high = F.col("valuenum") < F.col("lower_bound") - 1e-9, F.col("valuenum") > F.col("upper_bound") + 1e-9
+    per_stay = events.join(F.broadcast(bounds), "feature_name").groupBy("feature_name", "hadm_id").agg(
+        F.count("*").alias("n_values"), F.count_if(low).alias("n_low"), F.count_if(high).alias("n_high"))
+    counts = per_stay.groupBy("feature_name").agg(
+        F.sum("n_values").alias("n_values"), F.sum("n_low").alias("n_low"), F.sum("n_high").alias("n_high"),
+        F.count_if(F.col("n_low") + F.col("n_high") > 0).alias("n_admissions"))
+    number = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("n_values", "n_low", "n_high", "n_admissions")}
+    return lab_panel.select("feature_name").distinct().join(bounds, "feature_name", "left").join(counts, "feature_name", "left").select(
+        "feature_name", number["n_values"], "lower_bound", "upper_bound", number["n_low"], number["n_high"], number["n_admissions"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cohort, labs, prepare, profile
+from ..operators import cohort, culture_time, labs, prepare, profile
 from ..sources.tables import load_source_tables as _load_source_tables
 from ..sources.tables import read_table, read_tables
 
@@ -131,3 +131,25 @@ def profile_report(matrix: DataFrame) -> dict[str, DataFrame]:
         "class_counts": profile.class_counts(matrix),
     }
 
+
+def lab_unit_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Per panel lab, the values far outside its usual range and the admissions that they touch."""
+    t = read_tables(spark, root, ("labevents", "d_labitems", "lab_panel"))
+    return labs.lab_unit_outliers(t["labevents"], t["d_labitems"], t["lab_panel"])
+
+
+def exposure_before_culture(spark: SparkSession, root: str) -> DataFrame:
+    """Antibiotic hours of each cultured admission up to its first culture."""
+    t = read_tables(spark, root, ("admissions", "microbiologyevents", "prescriptions", "antibiotic_names"))
+    times = culture_time.first_culture_times(t["admissions"], t["microbiologyevents"])
+    return culture_time.exposure_before_culture(times, t["prescriptions"], t["antibiotic_names"])
+
+
+def culture_time_matrix(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write one labelled row for each cultured admission, as known at its first culture, and return the table."""
+    from ..session import scratch_path
+
+    output = output or scratch_path(spark, "culture-time-matrix")
+    tables = read_tables(spark, root, (*MATRIX_TABLES, "prescriptions", "antibiotic_names"))
+    culture_time.culture_time_matrix(tables).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
