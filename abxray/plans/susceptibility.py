@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import impute, metrics, models, susceptibility
@@ -86,14 +86,15 @@ def susceptibility_dataset(spark: SparkSession, root: str, k: int = 5, output: s
 ENCODED_COLUMNS = ("specimen_type", "organism", "antibiotic_tested", "gender", "race", "insurance", "admission_type")
 
 
-def per_test_features(dataset: DataFrame) -> DataFrame:
-    """microevent_id, hadm_id, fold, a numeric features map and the label is_resistant.
+def per_test_features(dataset: DataFrame, learn: Column | None = None) -> DataFrame:
+    """microevent_id, hadm_id, fold, a numeric features map and the label, named had_resistance.
 
     The map holds the numeric columns, lab values, a missing flag for each lab value, hours
     on each antibiotic, and a 0/1 indicator for each level but the lowest of the
-    ``ENCODED_COLUMNS``.
+    ``ENCODED_COLUMNS``. With ``learn``, only rows that it marks teach the levels.
     """
-    indicators = fit_one_hot(dataset, list(ENCODED_COLUMNS)).indicator_map()
+    teaching = dataset if learn is None else dataset.where(learn)
+    indicators = fit_one_hot(teaching, list(ENCODED_COLUMNS)).indicator_map()
     dataset = missing_indicators(dataset)
     entries = [F.lit("age"), F.col("age").cast("double"), F.lit("los_hours"), F.col("los_hours").cast("double"),
                F.lit("hospital_expire_flag"), F.col("hospital_expire_flag").cast("double"),
@@ -109,28 +110,55 @@ def per_test_features(dataset: DataFrame) -> DataFrame:
                           F.col("is_resistant").alias("had_resistance"))
 
 
+def filled_per_test_features(dataset: DataFrame, learn: Column) -> DataFrame:
+    """``per_test_features`` without gaps; levels and medians come from the rows that ``learn`` marks.
+
+    A key without any value there is removed, for a lab value with its missing flag.
+    """
+    rows = per_test_features(dataset, learn).cache()
+    fill = impute.fit_median(rows.where(learn))
+    kept = tuple(k for k in fill.keys if not k.endswith("_missing") or k.removesuffix("_missing") in fill.values)
+    return impute.FillValues(kept, fill.values).transform(rows)
+
+
+def susceptibility_training_set(spark: SparkSession, root: str, folds: tuple[int, ...] = (0, 1, 2, 3, 4), k: int = 5,
+                                output: str | None = None) -> DataFrame:
+    """microevent_id, hadm_id, fold, features and is_resistant of every test, as its models take them.
+
+    Levels and medians are learned from ``folds`` and applied to all rows. The table is
+    written to ``output`` (default: a fresh folder under the shared checkpoint folder).
+    """
+    from ..session import scratch_path
+
+    output = output or scratch_path(spark, "susceptibility-training-set")
+    dataset = susceptibility_dataset(spark, root, k, write=False).cache()
+    filled_per_test_features(dataset, F.col("fold").isin(list(folds))).withColumnRenamed(
+        "had_resistance", "is_resistant").write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def cross_validate_models(spark: SparkSession, root: str,
                           names=("dummy_classifier", "logistic", "decision_tree"), k: int = 5) -> DataFrame:
     """Per model and held-out fold: test rows and metrics; folds never split an admission.
 
-    Missing lab values are filled with medians fitted on the training folds only.
+    Medians and categorical levels come from the training folds only. A fold that leaves
+    no rows to train on or to test is an error.
     """
     names = models.validate_model_names(names)
-    rows = per_test_features(susceptibility_dataset(spark, root, k, write=False)).cache()
+    dataset = susceptibility_dataset(spark, root, k, write=False).cache()
+    sizes = {r["fold"]: r["count"] for r in dataset.groupBy("fold").count().collect()}
+    if k < 2 or len(sizes) < k:
+        raise ValueError(f"{len(sizes)} of {k} folds hold rows; cross-validation needs all of them, and two at least")
     results = []
     for fold in range(k):
-        train_raw = rows.where(F.col("fold") != fold)
-        fill = impute.fit_median(train_raw)
-        train = fill.transform(train_raw).cache()
-        test = fill.transform(rows.where(F.col("fold") == fold))
-        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
-            continue
+        learn = F.col("fold") != fold
+        rows = filled_per_test_features(dataset, learn).cache()
+        train, test = rows.where(learn), rows.where(~learn)
         for name in names:
-            clf = models.fit_model(name, train, list(fill.keys))
-            scored = models.score_rows(test, clf.scorer())
+            scored = models.score_rows(test, models.fit_model(name, train).scorer())
             results.append(metrics.binary_metrics(scored).select(
                 F.lit(name).alias("model"), F.lit(fold).cast("int").alias("fold"),
-                F.lit(scored.count()).cast("bigint").alias("n_test"), "*"))
+                F.lit(sizes[fold]).cast("bigint").alias("n_test"), "*"))
     return reduce(DataFrame.unionByName, results)
 
 

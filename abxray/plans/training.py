@@ -1,25 +1,28 @@
 """Jobs that turn the feature table into balanced, imputed training sets and splits.
 
 ``n_per_class`` defaults to the size of the smaller label class, the largest
-balanced draw the data allows; pass a number to fix it (a short class is then
-an error, as the draw must be exact).
+balanced draw the data allows; pass a number to fix it.  The draw is exact, so
+a class that is shorter, or has no rows at all, is an error.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import impute, sampling
+from ..operators import impute, prepare, sampling
 from ..session import checkpoint_dir, scratch_path
 from ..sources.exchange import read_training_files, write_training_files
-from .cohort import training_features
+from .cohort import cached_matrix, profile_report, training_features
+
+log = logging.getLogger(__name__)
 
 
 def _n(features: DataFrame, n_per_class: int | None) -> int:
-    return sampling.minority_class_size(features) if n_per_class is None else n_per_class
+    return max(1, sampling.minority_class_size(features)) if n_per_class is None else n_per_class
 
 
 def balanced_sample(spark: SparkSession, root: str, n_per_class: int | None = None, seed: int = 42) -> DataFrame:
@@ -52,18 +55,23 @@ def median_training_set(spark: SparkSession, root: str, n_per_class: int | None
 
 
 def prepare_training_set(spark: SparkSession, root: str, n_per_class: int | None = None, seed: int = 42,
-                         max_rounds: int = 10, output: str | None = None, write: bool = True) -> DataFrame:
+                         max_rounds: int = 10, output: str | None = None, write: bool = True,
+                         encode: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per sampled admission: imputer 'median' and 'iterative', each fitted on the sample.
 
+    The indicators of the categorical matrix columns in ``encode`` join the features.
+
     Unless ``write`` is false, the run is recorded under ``output`` (default: a fresh
     folder under the shared checkpoint folder): missingness before and after dropping
     empty features, class counts, and the median features, iterative features and
     labels as CSV exchange files keyed by hadm_id.  A short class fails before
     anything is written.
     """
-    from .cohort import cached_matrix, profile_report
-
     u = training_features(spark, root)
+    if encode:
+        indicators = prepare.one_hot_encode(cached_matrix(spark, root), list(encode))
+        added = F.map_concat("features", F.col("indicators").cast("map<string,double>"))
+        u = u.join(indicators, "hadm_id").select("hadm_id", added.alias("features"), "had_resistance").cache()
     b = _materialised(sampling.balanced_sample(u, _n(u, n_per_class), seed))
     median = impute.impute_median(b).withColumn("imputer", F.lit("median"))
     iterative = impute.impute_iterative(b, max_rounds=max_rounds).withColumn("imputer", F.lit("iterative"))
@@ -104,9 +112,10 @@ def sample_positive_rows(spark: SparkSession, root: str, k: int = 4, seed: int =
 
 
 def explanation_set(split: DataFrame, n_per_class: int | None, seed: int = 42) -> DataFrame:
-    """A balanced draw of test rows (n per class; default the smaller test class, at most 1000)."""
+    """A balanced draw of test rows: n per class, by default the whole smaller test class."""
     test = split.where(F.col("split") == "test")
-    n = n_per_class if n_per_class is not None else min(1000, sampling.minority_class_size(test))
+    n = n_per_class if n_per_class is not None else sampling.minority_class_size(test)
+    log.info("explanation set: %d test rows of each class", n)
     parts = [sampling.sample_rows(test.where(F.col("had_resistance") == c), n, seed, f"explain_set:{c}",
                                   exact=True) for c in (0, 1)]
     return parts[0].unionByName(parts[1])
@@ -121,7 +130,3 @@ def import_training_files(spark: SparkSession, root: str, folder: str | None = N
     folder = folder or scratch_path(spark, "training-files")
     prepare_training_set(spark, root, output=folder)
     return read_training_files(spark, folder)
-
-
-def exchange_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), name)
