@@ -33,6 +33,8 @@ MOST_COUNTED = 65_535   # sets a shingle is in, as far as they order shingles; t
 GAP = 3                 # positions between two frequent shingles indexed as a pair; see _index_keys
 BYTES_PER_PART = 24 << 20
 SLICE_BYTES = 3 << 20
+CELLS = 128             # counts in the sketch of a set
+FEW_SETS = 100_000      # sets to verify whose numbers are sent to every task; more are found by a shuffle
 BLOCK = 1000            # sets on each side of a comparison in blocks
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -175,6 +177,11 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _sketch(hashes: np.ndarray) -> bytes:
+    """How many of a set's shared shingles fall into each cell, 255 standing for that many or more."""
+    return np.minimum(np.bincount((hashes % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
 def _spare(size: int, percent: int) -> int:
     """How many shingles of a set of this size a linked one may lack."""
     return size - ceil(percent * size / 100)
@@ -197,7 +204,7 @@ def _index_keys(order: np.ndarray, n_rare: int, spare: int) -> np.ndarray:
     return np.concatenate([_mixed(single), *pairs])
 
 
-_SETS = "class long, size int, n_rare int, shingles binary, keys array<long>"
+_SETS = "class long, size int, n_rare int, sketch binary, shingles binary, keys array<long>"
 
 
 def _index(table: pa.Table, percent: int) -> pa.Table:
@@ -214,9 +221,9 @@ def _index(table: pa.Table, percent: int) -> pa.Table:
             found = shared[chosen]
             hashes = found["high"].astype(np.uint64) << np.uint64(32) | found["low"]
             keys = np.unique(_index_keys(found[np.lexsort((hashes, found["sets"]))], n_rare, spare)).view(np.int64)
-            rows.append((key, size, n_rare, _packed(np.sort(hashes)), keys))
-    columns = zip(*rows, strict=True) if rows else [[]] * 5
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+            rows.append((key, size, n_rare, _sketch(hashes), _packed(np.sort(hashes)), keys))
+    columns = zip(*rows, strict=True) if rows else [[]] * 6
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in _SETS.split(", ")])
 
 
@@ -242,13 +249,35 @@ def _linked(percent: int):
     return run
 
 
+def _possible(percent: int):
+    """Keep the pairs that can link: in no cell do two sets share more than the smaller count there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS) for c in ("one", "two"))
+            least = np.minimum(one, two).astype(np.int64)
+            most = np.where(least == 255, 1 << 32, least).sum(1)
+            both = batch.column("size_a").to_numpy().astype(np.int64) + batch.column("size_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (both - most)))
+
+    return run
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``-``b`` of classes that link."""
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("class").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(column))
+    """The pairs ``a``-``b`` of classes that link.
 
-    joined = pairs.join(side("a", "one"), "a").join(side("b", "two"), "b")
-    return joined.select("a", "b", "size_a", "size_b", "one", "two").mapInArrow(_linked(percent), "a long, b long")
+    Small sketches rule most pairs out, so whole sets travel only for the others.
+    """
+    def with_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        for name, content in (("a", "one"), ("b", "two")):
+            side = sets.select(F.col("class").alias(name), F.col("size").alias(f"size_{name}"), F.col(column).alias(content))
+            pairs = pairs.join(side, name)
+        return pairs.select("a", "b", "size_a", "size_b", "one", "two")
+
+    left = stored(with_sides(pairs, sets, "sketch").mapInArrow(_possible(percent), "a long, b long"), "pairs")
+    needed = left.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    if 2 * left.count() <= FEW_SETS:
+        needed = F.broadcast(needed)
+    return with_sides(left, sets.join(needed, "class", "left_semi"), "shingles").mapInArrow(_linked(percent), "a long, b long")
 
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -248,3 +249,14 @@ def test_empty_tables(spark, docs):
 def test_kept_bytes_digest(docs, texts):
     report = rows(repeats.repeated_text_report(docs))
     assert report[0].kept_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_sketches_rule_out_no_pair_that_links():
+    chosen = np.random.default_rng(8)
+    pool = chosen.integers(0, 1 << 48, 60_000).astype(np.uint64)
+    for size, same in ((40, 36), (400, 350), (50_000, 44_000), (400, 60), (40, 3)):
+        one, two = pool[:size], pool[size - same:2 * size - same]
+        batch = pa.RecordBatch.from_pydict({"a": [1], "b": [2], "size_a": [size], "size_b": [size],
+                                            "one": [near_duplicates._sketch(one)], "two": [near_duplicates._sketch(two)]})
+        kept = sum(len(b) for b in near_duplicates._possible(75)([batch]))
+        assert kept == (100 * same >= 75 * (2 * size - same))
