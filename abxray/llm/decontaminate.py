@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_texts, stored
+from .common import filter_texts, free_name, map_texts, stored
 
 WINDOW = 13
 # Characters of benchmark text behind one automaton (about 300 MB of memory). A larger
@@ -96,6 +96,9 @@ def _item_groups(benchmark: DataFrame) -> Iterator[tuple[tuple[str, str], ...]]:
     yield tuple(sorted(group))
 
 
+_HITS = "n_words bigint, hits array<struct<word: bigint, start: bigint, end: bigint>>, items array<string>"
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: ``n_words``, ``n_hit``, the ``items`` found and the ``hits``.
 
@@ -105,13 +108,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     no words; null items are ignored; repeated items count once. Each row of ``docs`` gives
     one row, also where ``doc_id`` is null or repeated.
     """
-    kind = ("n_words bigint, hits array<struct<word: bigint, start: bigint, end: bigint>>, items array<string>")
     groups = list(_item_groups(benchmark))
     if len(groups) == 1:
-        return map_texts(docs, _scan(groups[0], window), kind).withColumn("n_hit", F.size("hits").cast("long"))
+        return map_texts(docs, _scan(groups[0], window), _HITS).withColumn("n_hit", F.size("hits").cast("long"))
     # Row numbers are stored with the texts, so every scan sees the same ones.
     numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "text"), "numbered")
-    parts = [map_texts(numbered, _scan(group, window), kind, ("_row", "doc_id")) for group in groups]
+    return _merged_hits(numbered, groups, window).drop("_row")
+
+
+def _merged_hits(numbered: DataFrame, groups: list, window: int) -> DataFrame:
+    """What several automata find in each row, told apart by ``_row``."""
+    parts = [map_texts(numbered, _scan(group, window), _HITS, ("_row", "doc_id")) for group in groups]
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
@@ -119,7 +126,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    ).drop("_row").withColumn("n_hit", F.size("hits").cast("long"))
+    ).withColumn("n_hit", F.size("hits").cast("long"))
 
 
 def contaminated():
@@ -128,9 +135,21 @@ def contaminated():
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated documents, with all of their own columns."""
-    bad = benchmark_hits(docs, benchmark).where(contaminated()).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the contaminated documents, with all of their own columns.
+
+    Each row is judged by its own text, also where rows share a ``doc_id`` or have none.
+    """
+    groups = list(_item_groups(benchmark))
+    if len(groups) == 1:
+        def clean(texts: list[str]) -> list[bool]:
+            n_words, hits, _ = _scan(groups[0], WINDOW)(texts)
+            return [not h or 20 * len(h) < n for n, h in zip(n_words, hits, strict=True)]
+
+        return filter_texts(docs, clean)
+    key = free_name(docs, "row_number")
+    numbered = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    found = _merged_hits(numbered.select(F.col(key).alias("_row"), "doc_id", "text"), groups, WINDOW)
+    return numbered.join(found.where(contaminated()).select(F.col("_row").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

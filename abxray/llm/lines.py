@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_texts, stored
+from .common import free_name, map_texts, stored
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -59,16 +59,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     empty; a row without ``doc_id`` keeps all its lines; columns named like the two
     new ones are replaced. An empty table gives an empty table.
     """
-    lost = repeated_lines(docs, min_chars, min_docs).withColumnRenamed("doc_id", "_doc")
+    doc, positions = free_name(docs, "holder"), free_name(docs, "dropped")
+    lost = repeated_lines(docs, min_chars, min_docs).select(F.col("doc_id").alias(doc), F.col("dropped").alias(positions))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    dropped = F.coalesce("_dropped", F.array().cast("array<int>"))
-    joined = docs.join(lost.withColumnRenamed("dropped", "_dropped"), F.col("doc_id") == F.col("_doc"), "left")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
+    dropped = F.coalesce(positions, F.array().cast("array<int>"))
+    joined = docs.join(lost, F.col("doc_id") == F.col(doc), "left")
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(positions, i)), "\n")
     return joined.withColumns({
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.size(dropped).cast("long"),
-        "text": F.when(F.col("_doc").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
-    }).drop("_doc", "_dropped")
+        "text": F.when(F.col(doc).isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
+    }).drop(doc, positions)
 
 
 def line_dedup_report(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import slices, stored
+from .common import slices, stored, with_row_key
 from .components import connected_components
 
 WORDS = 5
@@ -417,9 +417,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``, with all of its own columns."""
-    others = near_duplicate_groups(docs, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, the one with the smallest ``doc_id``, with all of its own columns.
+
+    Where rows share a ``doc_id`` or have none, each is still judged by its own text, and the
+    first row of a group stays.
+    """
+    keyed, key = with_row_key(docs)
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), percent)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(others, key, "left_anti").select(docs.columns)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

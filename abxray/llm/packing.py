@@ -31,6 +31,8 @@ ITEMS_PER_TASK = 250_000
 
 _SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
 _WHITE_RUN = re.compile(r"\s\s")
+# A run of white space too long for the split pattern; it is one piece, but for a last character before a word.
+_LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{20000,}")
 _MEMBERS = "array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint, offset: bigint>>"
 
 
@@ -50,7 +52,13 @@ def encode(texts: list[str], ranks: bytes, end_token: int = END_TOKEN) -> Iterat
     """Token ids of each text, closed by ``end_token``; a special token in a text is one token."""
     plain, full = _encodings(ranks)
     for text in texts:
-        ids = (full if _WHITE_RUN.search(text) else plain).encode(text, allowed_special="all")
+        ids, start = [], 0
+        for run in _LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += full.encode(text[start:run.start()], allowed_special="all")
+            ids += full._encode_single_piece(text[run.start():end])
+            start = end
+        ids += (full if _WHITE_RUN.search(text, start) else plain).encode(text[start:], allowed_special="all")
         ids.append(end_token)
         yield np.array(ids, "<u4")
 
@@ -175,7 +183,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_tokens: in
 
 
 def token_sequences(docs: DataFrame, packing: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id`` and its token ``ids`` in order."""
+    """The packed sequences themselves: ``sequence_id`` and its token ``ids`` in order.
+
+    ``doc_id`` must name one row of ``docs``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer))
     ids = map_texts(docs, lambda texts: (list(encode(texts, shared.value)),), "doc_ids array<bigint>")
     parts = packing.join(ids, "doc_id").select("sequence_id", F.struct(

@@ -2,7 +2,8 @@ r"""Personal data in texts: patterns propose spans, checks confirm them, context
 
 Kinds: ``email``, ``ip``, ``card`` (Luhn), ``phone`` and ``iban`` (mod-97). A span of the
 first four kinds stays whatever its context; its score only says how sure it is. An
-account number needs its checksum and a score of at least one half.
+account number needs its checksum and a score of at least one half, which it reaches
+only with a word about banking close by: many codes look like one and pass by chance.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_texts
+from .common import free_name, map_texts
 
 KINDS = ("email", "ip", "card", "phone", "iban")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
@@ -33,7 +34,7 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile", "fax", "llame", "anruf"),
     "iban": ("iban", "account", "bank", "transfer", "konto", "cuenta", "compte"),
 }
-BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.7}
+BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.4}
 CONTEXT_SCORE = 0.25
 
 
@@ -69,7 +70,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
@@ -120,12 +121,12 @@ def redact(docs: DataFrame) -> DataFrame:
             out.append("".join(parts) + text[end:])
         return (out,)
 
-    others = [c for c in docs.columns if c != "text"]
-    return map_texts(docs.withColumnRenamed("text", "_text"), clean, "text string", others, "_text").select(docs.columns)
+    others, original = [c for c in docs.columns if c != "text"], free_name(docs, "original")
+    return map_texts(docs.withColumnRenamed("text", original), clean, "text string", others, original).select(docs.columns)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
-    """Per document: spans of each main kind, a digest of those spans, and all spans as text."""
+    """Per document: spans of each main kind, a digest of those spans, all spans as text, and their scores."""
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -136,4 +137,5 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     return find_personal_data(docs).withColumns(counts).select(
         "doc_id", *counts,
         F.sha2(listed(of(*KINDS[:4])), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"))
+        listed(F.col("spans")).alias("spans"),
+        F.array_join(F.transform("spans", lambda s: F.format_number(s["score"], 2)), ",").alias("scores"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import slices, stored
+from .common import slices, stored, with_row_key
 from .suffixes import suffix_array
 
 LENGTH = 200
@@ -274,12 +274,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Strings are judged on the input as a whole, overlapping ones count, and none reaches
     from one document into the next. A null or empty text keeps nothing and loses nothing.
-    ``doc_id`` names one row; a row without it is neither compared nor cut.
+    Rows that share a ``doc_id``, or have none, are compared and cut like all others.
     """
-    docs = docs.select("doc_id", "text")
+    docs, key = with_row_key(docs.select("doc_id", "text"))
+    if key != "doc_id":
+        cut = remove_repeats(docs.select(F.col(key).alias("doc_id"), "text")).withColumnRenamed("doc_id", key)
+        return docs.select(key, "doc_id").join(cut, key).drop(key)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = 1 + size // BYTES_PER_PART
-    dealt = docs.where("doc_id is not null").mapInArrow(_deal(n_parts), "part int, docs binary, counts binary, runs binary")
+    dealt = docs.mapInArrow(_deal(n_parts), "part int, docs binary, counts binary, runs binary")
     matched = dealt.groupBy("part").applyInArrow(lambda t: _match(t, n_parts), "home int, docs binary, spans binary")
     spans = stored(matched.groupBy("home").applyInArrow(_gather, "doc_id long, spans binary, n_open int"), "runs")
     edges = docs.join(spans.where("n_open > 0"), "doc_id").select("doc_id", "text", "spans").mapInArrow(
