@@ -22,7 +22,9 @@ BUCKETS = 1 << 14           # hashed words, and as many hashed four-grams
 DEPTH, STATE = 8, 8
 TRAINING_DOCS = 2_000       # of each class
 EPOCHS, BATCH, RATE = 8, 128, 0.01
-MIN_STEPS = 200             # a small sample is gone through more often
+MIN_STEPS = 500             # a small sample is gone through more often
+FEWEST_TEXTS = 5            # a word in fewer texts teaches nothing of its own, so it can't be learned by heart
+HIDDEN = 0.3                # share of the words that each step leaves out, so that no single context is relied on
 THRESHOLD = 0.7
 
 # ASCII letters and everything beyond ASCII make words.
@@ -36,7 +38,8 @@ def new_weights(seed: int = 11) -> dict[str, np.ndarray]:
     def normal(*shape, scale):
         return (random.standard_normal(shape) * scale).astype(np.float32)
 
-    w = {"words": normal(BUCKETS, DEPTH, scale=0.1), "grams": normal(BUCKETS, DEPTH, scale=0.3),
+    # Embeddings start at zero, so what was never learned says nothing.
+    w = {"words": np.zeros((BUCKETS, DEPTH), np.float32), "grams": np.zeros((BUCKETS, DEPTH), np.float32),
          "attention": normal(2 * STATE, scale=0.3), "out": normal(2 * STATE, scale=0.3),
          "out_bias": np.zeros(1, np.float32)}
     for side in ("ahead", "back"):
@@ -216,7 +219,10 @@ def fit(texts: list[str], target: np.ndarray, epochs: int = EPOCHS, seed: int =
         w["out"][:], w["out_bias"][:] = 0, -5
         return w
     random, adam, words = np.random.default_rng(seed), Adam(w, RATE), _Words(texts)
-    score = _telling_windows(words, target)
+    score, windows = _telling_windows(words, target), words.windows
+    held = np.unique(words.owner[:, None] * len(words.size) + windows) % len(words.size)
+    known = np.zeros(BUCKETS, bool)
+    known[words.word[np.bincount(held, minlength=len(words.size)) >= FEWEST_TEXTS]] = True
     epochs = max(epochs, MIN_STEPS * BATCH // (2 * len(texts)))
     for epoch in range(epochs):
         if epoch and epoch % max(2, epochs // 4) == 0:
@@ -224,9 +230,14 @@ def fit(texts: list[str], target: np.ndarray, epochs: int = EPOCHS, seed: int =
         adam.rate = RATE * (1 - epoch / epochs)
         others = random.permutation(np.flatnonzero(target[words.owner] == 0))[:len(texts) // 2]
         chosen = random.permutation(np.r_[_top(score, words.owner), others])
+        words.windows = np.where(random.random(windows.shape) < HIDDEN, 0, windows)
+        words.windows[:, 0] = windows[:, 0]
         for start in range(0, len(chosen), BATCH):
             rows = chosen[start:start + BATCH]
-            adam.apply(_gradients(w, words, rows, target[words.owner[rows]]))
+            gradients = _gradients(w, words, rows, target[words.owner[rows]])
+            gradients["words"][~known] = 0
+            adam.apply(gradients)
+        words.windows = windows
     return w
 
 
