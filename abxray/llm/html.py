@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped to one line per block. Where an article element marks the main text, all
-its lines are taken. Elsewhere the text lengths of each window of lines are summed, links
-counting as empty; the main text starts where the sum first surges and ends where it last
-dives to nothing. Blocks that say what they are (menus, adverts, forms, comments) are left out.
+Markup is stripped to one line per block, and the text lengths of each window of lines are
+summed, links and menus counting as empty. The main text starts where the sum first surges and
+ends where it last dives. Elements only help: blocks that say what they are (menus, adverts,
+forms, comments) are left out beforehand, headings and short paragraphs at either end stay with
+the text, and an article element that holds flowing text sets its bounds.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import map_texts
 
-# Lines in a window: the sum dives to nothing after so many empty ones.
+# Lines in a window, and the text in it that makes a surge: this many characters, or less where
+# the page's fullest window holds under four times as many.
 WINDOW = 3
+SURGE_CHARS = 80
 
 _ATTRIBUTES = r"""(?![\w:-])(?>[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 # Elements that cannot stand inside those that are not read: without an end tag, they end there.
@@ -51,6 +55,11 @@ ASIDE_NAMES = frozenset(
     "consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr login menu modal nav navbar navigation "
     "newsletter notice notices notification pagination popup promo promoted promotion recommended related replies search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split())
+# Elements whose text belongs to the text next to it, however short it is.
+WRITTEN = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+# A short line that is a notice about rights, or a menu: three capitalised names or more between separators.
+_NOTICE = re.compile(r"(?=.{0,200}\Z)(?:(?:copyright|\(c\)|©)[^.]*\b\d{4}\b|©|.*\ball rights reserved\b"
+                     r"|(?-i:[A-ZÀ-Þ][^|·•»›.,;:!?]{0,30}(?:[|·•»›] ?[A-ZÀ-Þ][^|·•»›.,;:!?]{0,30}){2,})\Z)", re.IGNORECASE)
 HEADER_NAMES = frozenset(["header", "masthead"])
 # Names that leave no doubt where nothing else is named: comments often outweigh the article.
 COMMENT_NAMES = frozenset("comment comments disqus replies cookie cookies consent gdpr".split())
@@ -102,10 +111,19 @@ def _find_wrappers(asides: list[_Aside], free: int) -> None:
             free += aside.size
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """One line a block that is not set apart: its text, its length without links, and if it is in an article element."""
+class Line(NamedTuple):
+    """The text of one block."""
+
+    text: str
+    size: int      # its length without links; 0 for menus and notices
+    within: bool   # it lies in an article element
+    written: bool  # it is a heading or paragraph, and no menu or notice
+
+
+def page_lines(page: str) -> list[Line]:
+    """One line for each block that is not set apart."""
     page = _UNREAD.sub(" ", page)
-    lines: list[tuple[str, int, bool, _Aside | None]] = []
+    lines: list[tuple[Line, _Aside | None]] = []
     open_tags: list[tuple[str, _Aside | None]] = []
     asides: list[_Aside] = []
     text: list[str] = []
@@ -116,8 +134,10 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked, free
         line = " ".join("".join(text).split())
         if line:
+            block = next((t for t, _ in reversed(open_tags) if t not in INLINE), "")
+            plain = not _NOTICE.match(line)
             size = max(0, len(line) - linked)
-            lines.append((line, size, inside > 0, current))
+            lines.append((Line(line, size * plain, inside > 0, block in WRITTEN and plain), current))
             if current:
                 current.size += size
             else:
@@ -175,19 +195,34 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     text.append(html.unescape(page[end:]))
     close_line()
     _find_wrappers(asides, free)
-    return [(line, size, within) for line, size, within, aside in lines if not aside or all(a.wraps for a in aside.around())]
+    return [line for line, aside in lines if not aside or all(a.wraps for a in aside.around())]
+
+
+def surge_and_dive(lines: list[Line]) -> tuple[int, int]:
+    """The first line of the main text and the one after its last; equal if no line holds text."""
+    sizes = [line.size for line in lines]
+    sums = [sum(sizes[i:i + WINDOW]) for i in range(1 - WINDOW, len(sizes))]  # the window that starts at line i + 1 - WINDOW
+    surge = min(SURGE_CHARS, max(sums, default=0) / 4)
+    # A line flows if a window with it surges and it carries its share of that.
+    flowing = [i for i, size in enumerate(sizes) if size and size >= surge / WINDOW and max(sums[i:i + WINDOW]) >= surge]
+    if not flowing:
+        return 0, 0
+    start, end = flowing[0], flowing[-1] + 1
+    while start and lines[start - 1].written:
+        start -= 1
+    while end < len(lines) and lines[end].written:
+        end += 1
+    return start, end
 
 
 def main_text(page: str) -> str:
     r"""The article's blocks in page order, joined by ``\n``; empty if there is none."""
     lines = page_lines(page)
-    article = [(line, size) for line, size, within in lines if within]
+    start, end = surge_and_dive(lines)
     # Articles of links alone are teasers if there is other text.
-    if any(size for _, size in article) or article and not any(size for _, size, _ in lines):
-        return "\n".join(line for line, _ in article)
-    sizes = [size for _, size, _ in lines]
-    flowing = [i for i in range(len(sizes)) if sum(sizes[max(0, i - WINDOW + 1):i + 1])]
-    return "\n".join(line for line, _, _ in lines[flowing[0]:flowing[-1] + 1]) if flowing else ""
+    if any(line.within and line.size for line in lines[start:end]) or start == end:
+        return "\n".join(line.text for line in lines if line.within)
+    return "\n".join(line.text for line in lines[start:end])
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

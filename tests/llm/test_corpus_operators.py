@@ -215,6 +215,37 @@ def test_every_block_of_the_main_text_is_kept():
     assert html.main_text(page).split("\n") == ["Head", ("Long text. " * 20).strip(), "Source", "End"]
 
 
+def test_text_lengths_decide_without_an_article_element():
+    text, more = "This is the flowing text of a page. " * 4, "And more of it comes later on. " * 5
+    page = ("<div>Home | News | Contact</div><div>Home</div><div>About us</div><h1>Head</h1><p>By someone"
+            f"<div>{text}</div><div>Short</div><p>{more}<p>End.<div>Back to top</div><p>© 2024 Example Ltd. All rights reserved.")
+    assert html.main_text(page).split("\n") == ["Head", "By someone", text.strip(), "Short", more.strip(), "End."]
+    teaser = "<article><a href=a>Read this</a></article>"
+    assert html.main_text(teaser + page + teaser) == html.main_text(page)
+    assert html.main_text(f"<article>{page}</article>").startswith("Home | News")
+    assert html.surge_and_dive([]) == (0, 0) and html.main_text(teaser) == "Read this"
+
+
+def test_passages_match_looking_at_every_window():
+    chosen = random.Random(4)
+    for window in (1, 2, 5, 13):
+        items = [(str(i), " ".join(chosen.choice("abc") for _ in range(chosen.randrange(0, 40)))) for i in range(12)]
+        texts = [" ".join(chosen.choice("abcd" if k % 2 else "abc") for _ in range(chosen.randrange(0, 60))) for k in range(60)]
+        texts += [" ".join(["x", items[k][1], "y", items[k][1][5:]]) for k in range(12)]
+        n_words, hits, found = decontaminate._scan(tuple(items), window)(texts)
+        for text, n, hit, ids in zip(texts, n_words, hits, found, strict=True):
+            held, covered, words = set(), set(), text.split()
+            for item_id, item in items:
+                parts = item.split()
+                for s in range(max(1, len(parts) - window + 1) if parts else 0):
+                    part = parts[s:s + window]
+                    for at in range(len(words) - len(part) + 1):
+                        if words[at:at + len(part)] == part:
+                            held.add(item_id)
+                            covered.update(range(at, at + len(part)))
+            assert (n, [h["word"] for h in hit], ids) == (len(words), sorted(covered), sorted(held))
+
+
 def test_rules_count_and_stay_monotone():
     assert rules.text_statistics("a b c a b c #\nx\nx\n \n")[0] == [9, 9, 1, 1, 6]
     x = np.random.default_rng(0).random((600, len(rules.FEATURES)))
