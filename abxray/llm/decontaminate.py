@@ -1,12 +1,13 @@
 """Benchmark decontamination: find passages of test items inside training documents.
 
-All passages go into one Aho-Corasick automaton, so each text is walked once whatever
-the number of items, and hits are mapped back to offsets in the original text.
+The words of all items go into one Aho-Corasick automaton, so each text is walked once
+whatever the number of items, and hits are mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from .common import filter_texts, free_name, map_texts, stored
 
 WINDOW = 13
-# Characters of benchmark text behind one automaton (about 300 MB of memory). A larger
-# benchmark is scanned for in several automata, one after the other.
-AUTOMATON_CHARS = 200_000
+# Characters of benchmark text behind one automaton, far more than the usual test sets hold
+# together (about 60 bytes of memory each). Only a larger benchmark takes several automata.
+AUTOMATON_CHARS = 10_000_000
 
 # ASCII letters and digits and everything beyond ASCII make words.
 _SPACED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -31,54 +32,87 @@ def _words(text: str) -> list[bytes]:
     return text.encode().lower().translate(_SPACED).split()
 
 
-def _joined(words: list[bytes]) -> str:
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+class _Passages:
+    """One automaton over the items' words, each word a number.
+
+    A passage is ``window`` words long, so it holds a whole block of half that length if an
+    item is cut into such blocks from its start. The automaton finds the blocks, with one
+    node for each word of the benchmark, and the words around a block tell whether the text
+    has a whole passage there. Shorter items are looked for as they are.
+    """
+
+    def __init__(self, items: tuple[tuple[str, str], ...], window: int):
+        self.window, self.block = window, (window + 1) // 2
+        self.numbers: dict[bytes, int] = {}
+        self.items: list[tuple[list[str], array]] = []
+        holders: dict[tuple[bytes, ...], list[str]] = {}
+        for item_id, text in items:
+            holders.setdefault(tuple(_words(text)), []).append(item_id)
+        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        for words, ids in holders.items():
+            numbers = array("I", [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words])
+            length = self.block if len(words) >= window else len(words)
+            for start in range(0, len(words) - length + 1, length) if words else ():
+                places.setdefault(tuple(numbers[start:start + length]), []).append((len(self.items), start))
+            self.items.append((ids, numbers))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for block, found in places.items():
+            self.automaton.add_word(block, (len(block), found))
+        if places:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """Stretches of ``words`` made of passages (start, end), and the items that hold them."""
+        stretches, ids = [], set()
+        text = tuple([self.numbers.get(w, 0) for w in words])
+        for last, (length, found) in self.automaton.iter(text) if text and len(self.automaton) else ():
+            for item, start in found:
+                holders, numbers = self.items[item]
+                first, end = self._around(text, last + 1 - length, numbers, start, length)
+                if end - first >= min(self.window, len(numbers)):
+                    stretches.append((first, end))
+                    ids.update(holders)
+        return stretches, ids
+
+    def _around(self, text: tuple[int, ...], at: int, item: array, start: int, length: int) -> tuple[int, int]:
+        """The equal words around a block, as far as a passage with the block can reach."""
+        reach = max(0, self.window - length) if len(item) >= self.window else 0
+        before = after = 0
+        while before < min(reach, at, start) and text[at - before - 1] == item[start - before - 1]:
+            before += 1
+        end, stop = at + length, start + length
+        while after < min(reach, len(text) - end, len(item) - stop) and text[end + after] == item[stop + after]:
+            after += 1
+        return at - before, end + after
 
 
 @lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton:
-    holders: dict[str, tuple[int, set[str]]] = {}
-    for item_id, text in items:
-        words = _words(text)
-        for start in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[start:start + window]
-            holders.setdefault(_joined(part), (len(part), set()))[1].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for passage, found in holders.items():
-        automaton.add_word(passage, found)
-    if holders:
-        automaton.make_automaton()
-    return automaton
+def _passages(items: tuple[tuple[str, str], ...], window: int) -> _Passages:
+    return _Passages(items, window)
 
 
 def _scan(items: tuple[tuple[str, str], ...], window: int):
     def of(texts: list[str]) -> tuple[list, list, list]:
-        automaton = _automaton(items, window)
+        passages = _passages(items, window)
         n_words, hits, found = [], [], []
         for text in texts:
             words = _words(text)
+            stretches, ids = passages.find(words)
             n_words.append(len(words))
-            ends, ids = [], set()
-            joined = _joined(words) if len(automaton) else ""
-            for end, (length, holders) in automaton.iter(joined) if joined else ():
-                ends.append((end, length))
-                ids |= holders
             found.append(sorted(ids))
-            hits.append(_hit_words(text, joined, ends))
+            hits.append(_hit_words(text, len(words), stretches))
         return n_words, hits, found
 
     return of
 
 
-def _hit_words(text: str, joined: str, ends: list[tuple[int, int]]) -> list[dict]:
+def _hit_words(text: str, n_words: int, stretches: list[tuple[int, int]]) -> list[dict]:
     """Every word inside a passage: its number and its place in the original text."""
-    if not ends:
+    if not stretches:
         return []
-    spaces = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 0x20)
-    hit = np.zeros(len(spaces), bool)
-    for end, length in ends:
-        last = int(np.searchsorted(spaces, end))
-        hit[last - length:last] = True
+    hit = np.zeros(n_words, bool)
+    for first, end in stretches:
+        hit[first:end] = True
     return [{"word": i, "start": m.start(), "end": m.end()}
             for i, m in enumerate(_WORD.finditer(text)) if hit[i]]
 
