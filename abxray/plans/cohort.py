@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cohort, culture_time, labs, prepare, profile
+from ..operators import cohort, culture_time, history, labs, prepare, profile
 from ..sources.tables import load_source_tables as _load_source_tables
 from ..sources.tables import read_table, read_tables
 
@@ -153,3 +153,15 @@ def culture_time_matrix(spark: SparkSession, root: str, output: str | None = Non
     tables = read_tables(spark, root, (*MATRIX_TABLES, "prescriptions", "antibiotic_names"))
     culture_time.culture_time_matrix(tables).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
+
+
+def resistance_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each admission's patient had been through on arrival: stays, cultures, resistance and antibiotics."""
+    t = read_tables(spark, root, ("admissions", "microbiologyevents", "prescriptions", "antibiotic_names"))
+    return history.resistance_history(t["admissions"], t["microbiologyevents"], t["prescriptions"], t["antibiotic_names"])
+
+
+def time_to_effective_therapy(spark: SparkSession, root: str) -> DataFrame:
+    """How soon after each culture its patient got an antibiotic that works against the isolate."""
+    t = read_tables(spark, root, ("microbiologyevents", "prescriptions", "antibiotic_names"))
+    return history.time_to_effective_therapy(t["microbiologyevents"], t["prescriptions"], t["antibiotic_names"])
