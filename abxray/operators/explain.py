@@ -15,7 +15,7 @@ arrays (the vocabulary is configuration), so no join multiplies the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import seeded_uniform
@@ -177,3 +177,12 @@ def explain_within_concept(concepts_explained: DataFrame, features_explained: Da
                 (F.col("ymax") - F.col("ymin")) / (F.col("cmax") - F.col("cmin"))).otherwise(F.lit(0.0))
     return joined.select(key, "concept", "feature", ci.alias("ci"), "cu",
                          (ci * (F.col("cu") - F.lit(0.5))).alias("cinfl"))
+
+
+def concept_influence(concepts_explained: DataFrame, labels: DataFrame, key: str = "hadm_id", label: str = "had_resistance") -> DataFrame:
+    """One row per concept and label class: mean ci, cu and cinfl, the share of rows it speaks for resistance, and its rank."""
+    by_class = concepts_explained.join(labels.select(key, label), key).groupBy("concept", label).agg(
+        F.count("*").cast("bigint").alias("n_rows"), F.avg("ci").alias("mean_ci"), F.avg("cu").alias("mean_cu"),
+        F.avg("cinfl").alias("mean_cinfl"), F.avg((F.col("cinfl") > 0).cast("int")).alias("positive_share"))
+    order = Window.partitionBy(label).orderBy(F.desc("mean_ci"), "concept")  # a few dozen concepts
+    return by_class.withColumn("rank", F.row_number().over(order))

@@ -182,6 +182,16 @@ def explain_concepts(spark: SparkSession, root: str, scorer: models.Scorer | Non
     return explain.explain_concepts(rows, ranges, scorer, _model_vocabulary(spark, root, ranges))
 
 
+def concept_influence_summary(spark: SparkSession, root: str, scorer: models.Scorer | None = None,
+                              n_per_class: int | None = None) -> DataFrame:
+    """Which concepts drive predictions, and which way, over a balanced set of test rows."""
+    scorer = scorer or models.expression_scorer(explain_check_scorer)
+    rows = explanation_set(split_training_set(spark, root), n_per_class).select("hadm_id", "features", "had_resistance").cache()
+    ranges = _ranges(spark, root)
+    explained = explain.explain_concepts(rows.select("hadm_id", "features"), ranges, scorer, _model_vocabulary(spark, root, ranges))
+    return explain.concept_influence(explained, rows)
+
+
 def explain_within_concept(spark: SparkSession, root: str, concept: str = "AcidBaseRespiratory",
                            scorer: models.Scorer | None = None) -> DataFrame:
     scorer = scorer or models.expression_scorer(explain_check_scorer)
