@@ -20,7 +20,7 @@ from .common import filter_texts, free_name, map_texts, stored
 
 WINDOW = 13
 # Characters of benchmark text behind one automaton, far more than the usual test sets hold
-# together (about 60 bytes of memory each). Only a larger benchmark takes several automata.
+# together (about 30 bytes of memory each). Only a larger benchmark takes several automata.
 AUTOMATON_CHARS = 10_000_000
 
 # ASCII letters and digits and everything beyond ASCII make words.
