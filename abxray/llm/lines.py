@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.common import broadcast_if_small
 from .common import free_name, map_texts, stored
 
 MIN_CHARS = 40
@@ -47,7 +48,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int =
     lines = map_texts(docs, _long_lines(min_chars), kind).select("doc_id", F.inline("lines"))
     lines = stored(lines, "line-keys")
     common = (lines.groupBy("a", "b").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("holder"))
-              .where(F.col("n_docs") >= min_docs))
+              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    # Stored, the common keys are counted and sent to all tasks, so a key in most documents stays
+    # spread over them. Beyond that size both sides are plain shuffles, whose large keys get split.
+    common = broadcast_if_small(stored(common, "common-lines"))
     return (lines.join(common, ["a", "b"]).where(F.col("doc_id") < F.col("holder"))
             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("dropped")))
 
