@@ -9,8 +9,8 @@ outputs (y included):
     cinfl = ci * (cu - 0.5)              (0.5 is the neutral utility)
 
 Every (row, feature, sample) becomes one row that is scored in bulk and reduced
-straight away by ``groupBy``; features and concepts are exploded from literal
-arrays (the vocabulary is configuration), so no join multiplies the rows.
+straight away by ``groupBy`` in the task that made it: a row is dealt to a task
+with its values alone, once, before its samples multiply it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import seeded_uniform
-from .models import Scorer
+from .common import map_keys_of, ordered_values
+from .models import Scorer, score_changed
 
 GRID_POINTS = 100
 BOX_SAMPLES = 1000
@@ -33,13 +34,13 @@ def feature_ranges(train: DataFrame) -> DataFrame:
     )
 
 
-def _range_maps(ranges: DataFrame) -> tuple[Column, Column, list[str]]:
-    rows = ranges.orderBy("feature").collect()
-    lo, hi = [], []
-    for r in rows:
-        lo += [F.lit(r["feature"]), F.lit(r["lo"]).cast("double")]
-        hi += [F.lit(r["feature"]), F.lit(r["hi"]).cast("double")]
-    return F.create_map(*lo), F.create_map(*hi), [r["feature"] for r in rows]
+def _range_of(ranges: DataFrame) -> dict[str, tuple[float, float]]:
+    return {r["feature"]: (r["lo"], r["hi"]) for r in ranges.orderBy("feature").collect()}
+
+
+def _values(rows: DataFrame, keys: list[str], key: str) -> DataFrame:
+    """Each row's values in the order of ``keys``, dealt to tasks before its samples multiply it."""
+    return rows.select(key, ordered_values(keys).alias("_values")).repartition(_n_tasks(rows), key)
 
 
 def _ciu_columns(y: Column, ymin: Column, ymax: Column) -> dict[str, Column]:
@@ -53,34 +54,32 @@ def _n_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def feature_samples(rows: DataFrame, ranges: DataFrame, key: str = "hadm_id",
+def scored_feature_samples(rows: DataFrame, ranges: DataFrame, scorer: Scorer, key: str = "hadm_id",
                     grid: int = GRID_POINTS) -> DataFrame:
-    """(key, feature, sample, features) with one feature moved: its own value (sample -1),
+    """(key, feature, sample, probability) with one feature moved: its own value (sample -1),
     both range ends, and ``grid`` evenly spaced points (ends included)."""
-    lo, hi, names = _range_maps(ranges)
-    names_col = F.array(*[F.lit(n) for n in names])
-    base = rows.select(key, "features", F.explode(names_col).alias("feature"))
-    exploded = base.repartition(_n_tasks(rows), key, "feature").select(
-        key, "features", "feature", F.explode(F.sequence(F.lit(-1), F.lit(grid + 1))).alias("sample")
-    )
-    low, high = F.try_element_at(lo, F.col("feature")), F.try_element_at(hi, F.col("feature"))
+    keys, known = map_keys_of(rows, "features"), _range_of(ranges)
+    moved = [(k, keys.index(k), *known[k]) for k in known if k in keys]
+    if not moved:
+        return rows.select(key, F.lit("").alias("feature"), F.lit(0).alias("sample"), F.lit(0.0).alias("probability")).limit(0)
+    each = F.array(*[F.struct(F.lit(k).alias("feature"), F.lit(at).alias("_at"), F.lit(lo).cast("double").alias("_lo"),
+                              F.lit(hi).cast("double").alias("_hi")) for k, at, lo, hi in moved])
+    samples = _values(rows, keys, key).select("*", F.inline(each)).select(
+        "*", F.explode(F.sequence(F.lit(-1), F.lit(grid + 1))).alias("sample"))
     value = (
-        F.when(F.col("sample") == -1, F.try_element_at(F.col("features"), F.col("feature")))
-        .when(F.col("sample") == grid, low)
-        .when(F.col("sample") == grid + 1, high)
-        .otherwise(low + (high - low) * F.col("sample").cast("double") / F.lit(float(grid - 1)))
+        F.when(F.col("sample") == -1, F.get("_values", F.col("_at")))
+        .when(F.col("sample") == grid, F.col("_lo"))
+        .when(F.col("sample") == grid + 1, F.col("_hi"))
+        .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("sample").cast("double") / F.lit(float(grid - 1)))
     )
-    return exploded.withColumn("_v", value).withColumn(
-        "features", F.transform_values("features", lambda k, v: F.when(k == F.col("feature"), F.col("_v"))
-                                       .otherwise(v))
-    ).drop("_v")
+    return score_changed(samples.withColumn("_v", value), keys, lambda i: F.when(i == F.col("_at"), F.col("_v")).otherwise(
+        F.get("_values", i)), scorer, [key, "feature", "sample"])
 
 
 def explain_all(rows: DataFrame, ranges: DataFrame, scorer: Scorer, key: str = "hadm_id",
                 grid: int = GRID_POINTS) -> DataFrame:
     """One row per (explained row, feature): inval, outval, ymin, ymax, ci, cu, cinfl, norm_inval."""
-    samples = feature_samples(rows, ranges, key, grid)
-    reduced = scorer(samples).groupBy(key, "feature").agg(
+    reduced = scored_feature_samples(rows, ranges, scorer, key, grid).groupBy(key, "feature").agg(
         F.max(F.when(F.col("sample") == -1, F.col("probability"))).alias("outval"),
         F.min("probability").alias("ymin"), F.max("probability").alias("ymax"),
     )
@@ -106,28 +105,38 @@ def explain_features(rows: DataFrame, ranges: DataFrame, scorer: Scorer, key: st
     return prune_explanations(explain_all(rows, ranges, scorer, key, grid)).drop("norm_inval")
 
 
-def concept_box_samples(rows: DataFrame, ranges: DataFrame, concepts: dict[str, list[str]], key: str = "hadm_id",
-                        samples: int = BOX_SAMPLES, seed: int = 42) -> DataFrame:
-    """(key, concept, sample, features) with all members of a concept moved together:
-    ``samples`` seeded uniform points of their range box plus its all-low and all-high corners."""
-    lo, hi, _ = _range_maps(ranges)
-    groups = F.array(*[
-        F.struct(F.lit(c).alias("concept"), F.array(*[F.lit(m) for m in members]).alias("members"))
-        for c, members in concepts.items()
-    ])
-    base = rows.select(key, "features", F.inline(groups))
-    exploded = base.repartition(_n_tasks(rows), key, "concept").select(
-        key, "features", "concept", "members",
-        F.explode(F.sequence(F.lit(-2), F.lit(samples - 1))).alias("sample"),
-    )
+def concept_box(rows: DataFrame, ranges: DataFrame, concepts: dict[str, list[str]], keys: list[str],
+                samples: int = BOX_SAMPLES, seed: int = 42) -> DataFrame:
+    """(concept, sample, _box): where the members of a concept move, in the order of ``keys``; other keys are NULL.
+
+    The points are ``samples`` seeded uniform ones of the members' range box and its all-low and
+    all-high corners. They are the same for every explained row, so they are drawn once.
+    """
+    known = _range_of(ranges)
+    spots = F.array(*[F.struct(F.lit(k).alias("k"), *[F.lit(v).cast("double").alias(n) for n, v in zip(("lo", "hi"), known.get(k, (None, None)))])
+                      for k in keys])
+    groups = F.array(*[F.struct(F.lit(c).alias("concept"), F.array(*[F.lit(m) for m in members]).alias("members"))
+                       for c, members in concepts.items()])
+
+    def point(spot: Column) -> Column:
+        low, high = spot["lo"], spot["hi"]
+        drawn = low + (high - low) * seeded_uniform(seed, "concept_box", F.col("concept"), F.col("sample"), spot["k"])
+        place = F.when(F.col("sample") == -2, low).when(F.col("sample") == -1, high).otherwise(drawn)
+        return F.when(F.array_contains("members", spot["k"]), place)
+
+    drawn = rows.sparkSession.range(-2, samples).select(F.col("id").cast("int").alias("sample"), F.inline(groups))
+    return drawn.select("concept", "sample", F.transform(spots, point).alias("_box"))
 
-    def moved(k, v):
-        low, high = F.try_element_at(lo, k), F.try_element_at(hi, k)
-        point = low + (high - low) * seeded_uniform(seed, "concept_box", F.col("concept"), F.col("sample"), k)
-        value = (F.when(F.col("sample") == -2, low).when(F.col("sample") == -1, high).otherwise(point))
-        return F.when(F.array_contains(F.col("members"), k), value).otherwise(v)
 
-    return exploded.withColumn("features", F.transform_values("features", moved)).drop("members")
+def scored_box_samples(rows: DataFrame, ranges: DataFrame, concepts: dict[str, list[str]], scorer: Scorer,
+                        key: str = "hadm_id", samples: int = BOX_SAMPLES, seed: int = 42) -> DataFrame:
+    """(key, concept, sample, probability) with all members of a concept moved together (see ``concept_box``)."""
+    keys = map_keys_of(rows, "features")
+    if not keys:
+        return rows.select(key, F.lit("").alias("concept"), F.lit(0).alias("sample"), F.lit(0.0).alias("probability")).limit(0)
+    box = concept_box(rows, ranges, concepts, keys, samples, seed)
+    return score_changed(_values(rows, keys, key).crossJoin(F.broadcast(box)), keys, lambda i: F.coalesce(
+        F.get("_box", i), F.get("_values", i)), scorer, [key, "concept", "sample"])
 
 
 def explain_concepts(rows: DataFrame, ranges: DataFrame, scorer: Scorer, vocabulary: DataFrame,
@@ -150,7 +159,7 @@ def explain_concepts(rows: DataFrame, ranges: DataFrame, scorer: Scorer, vocabul
                                          "ymax double, ci double, cu double, cinfl double")
     if features_explained is None:
         features_explained = explain_all(rows, ranges, scorer, key, grid)
-    box = scorer(concept_box_samples(rows, ranges, concepts, key, samples, seed)).groupBy(key, "concept").agg(
+    box = scored_box_samples(rows, ranges, concepts, scorer, key, samples, seed).groupBy(key, "concept").agg(
         F.min("probability").alias("bmin"), F.max("probability").alias("bmax")
     )
     members = F.broadcast(vocabulary.select("concept", "feature").distinct())

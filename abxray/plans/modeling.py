@@ -22,14 +22,13 @@ MODEL_REGISTRY: dict[tuple[str, str, tuple[str, ...]], models.FittedClassifier]
 
 def check_scorer(features: Column) -> Column:
     """Fixed scorer for checking scoring and importance: clip(lactate_max / 10, 0, 1)."""
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_element_at(features, F.lit("lactate_max")) / 10))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), features["lactate_max"] / 10))
 
 
 def explain_check_scorer(features: Column) -> Column:
     """Fixed scorer for checking explanations: clip(0.1 + 0.05 lactate_max + 0.002 wbc_max, 0, 1)."""
-    lactate = F.try_element_at(features, F.lit("lactate_max"))
-    wbc = F.try_element_at(features, F.lit("wbc_max"))
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(0.1) + F.lit(0.05) * lactate + F.lit(0.002) * wbc))
+    score = F.lit(0.1) + F.lit(0.05) * features["lactate_max"] + F.lit(0.002) * features["wbc_max"]
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), score))
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
