@@ -167,3 +167,31 @@ def test_permuted_rows_carry_one_donor_value(spark):
 
     importance.permutation_importance(df, scorer, repeats=2).collect()
     assert seen[1] == ["hadm_id", "t", "had_resistance", "feature", "features"]
+
+
+def test_donors_are_paired_by_key_alone(spark):
+    df = _planted(spark, 30)
+    pairs = importance._donors(df, 3, 42, "hadm_id", 1)
+    assert pairs.columns == ["hadm_id", "t", "_from"]
+    by_repeat = {t: [r for r in pairs.collect() if r["t"] == t] for t in range(3)}
+    keys = sorted(r["hadm_id"] for r in df.collect())
+    assert all(sorted(r["hadm_id"] for r in p) == keys == sorted(r["_from"] for r in p) for p in by_repeat.values())
+
+
+def test_an_expression_explains_rows_without_building_maps(spark):
+    df = _planted(spark, 20)
+    ranges, by_key = explain.feature_ranges(df), models.expression_scorer(lambda f: F.lit(0.5) + f["a"] / 10)
+    samples = explain.scored_feature_samples(df, ranges, by_key)
+    assert "map(" not in samples._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[0]
+
+    def explained(scorer):
+        return {(r["hadm_id"], r["feature"]): (r["ymin"], r["ymax"]) for r in explain.explain_all(df, ranges, scorer).collect()}
+
+    assert explained(by_key) == explained(lambda rows: by_key(rows))
+
+
+def test_concept_points_are_drawn_once_for_all_rows(spark):
+    df = _planted(spark, 20)
+    box = explain.concept_box(df, explain.feature_ranges(df), {"c": ["a", "b"]}, ["a", "b", "noise"], samples=5)
+    rows = box.collect()
+    assert len(rows) == 7 and all(r["_box"][2] is None and None not in r["_box"][:2] for r in rows)
