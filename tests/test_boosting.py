@@ -80,3 +80,11 @@ def test_sibling_leaves_of_one_class_keep_their_shares(spark, fit):
     df = frame(spark, rows * 20)
     got = {r["features"]["a"]: r["probability"] for r in fit(df, ["a"]).score(df).collect()}
     assert got[0.0] == pytest.approx(0.6, abs=0.1) and got[1.0] == pytest.approx(0.9, abs=0.06)
+
+
+def test_one_split_a_feature_and_node_reaches_the_driver(planted, monkeypatch):
+    seen = []
+    grow = boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda tree, splits, *rest: seen.append(splits) or grow(tree, splits, *rest))
+    boosting.fit_boosted_trees(planted, ["a", "b", "c"], "had_resistance", rounds=1, depth=3, rate=0.3)
+    assert [s.shape for s in seen] == [(3, 1), (3, 2), (3, 4)] and all(s.nbytes == 64 * s.size for s in seen)
