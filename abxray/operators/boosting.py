@@ -99,26 +99,30 @@ def _read(batch: pa.RecordBatch, trees: list[Tree]) -> tuple[np.ndarray, ...]:
     return bins, label, weight, held_out, score
 
 
-_SUMS = "feature int, task int, places binary, sums binary"
+_SUMS = "feature int, task int, places binary, sums binary, whole binary"
 # The best split of a node by one feature: gain, bin, the sums of the rows at most there, and those of all rows.
 _SPLIT = np.dtype([("gain", float), ("cut", float), ("left", float, 3), ("whole", float, 3)])
 
 
 def _packed(task: int, sums: np.ndarray) -> pa.RecordBatch:
-    """For each feature the sums of its bins that have rows (most bins of a small node have none)."""
+    """For each feature the sums of its bins that have rows (most bins of a small node have none).
+
+    The sums of whole nodes are the same for all features, to the last digit, so that equal splits tie.
+    """
+    whole = sums[0].reshape(-1, BINS + 1, 3).sum(1).tobytes()
     places = [np.flatnonzero(s[:, 2]) for s in sums]
     return pa.RecordBatch.from_arrays([
         pa.array(range(len(sums)), pa.int32()), pa.array([task] * len(sums), pa.int32()),
         pa.array([p.astype(np.int32).tobytes() for p in places], pa.binary()),
-        pa.array([s[p].tobytes() for s, p in zip(sums, places, strict=True)], pa.binary())], ["feature", "task", "places", "sums"])
+        pa.array([s[p].tobytes() for s, p in zip(sums, places, strict=True)], pa.binary()),
+        pa.array([whole] * len(sums), pa.binary())], ["feature", "task", "places", "sums", "whole"])
 
 
-def _best_splits(sums: np.ndarray, l2: float, least_rows: int, by_count: bool) -> np.ndarray:
+def _best_splits(sums: np.ndarray, whole: np.ndarray, l2: float, least_rows: int, by_count: bool) -> np.ndarray:
     """The best split of each node by one feature, from its sums by (node, bin)."""
     def worth(part: np.ndarray) -> np.ndarray:
         return part[..., 0] ** 2 / np.maximum(part[..., 2] if by_count else part[..., 1] + l2, 1e-12)
 
-    whole = sums.sum(1)
     left = sums.cumsum(1)[:, :-1]
     right = whole[:, None] - left
     gain = worth(left) + worth(right) - worth(whole)[:, None]
@@ -154,10 +158,11 @@ def _level_splits(state: DataFrame, tasks: int, width: int, trees: list[Tree], t
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
         for feature, same in groupby(parts, lambda part: part["feature"]):
-            total = np.zeros((count * (BINS + 1), 3))
+            total, whole = np.zeros((count * (BINS + 1), 3)), np.zeros((count, 3))
             for part in same:
+                whole += np.frombuffer(part["whole"]).reshape(-1, 3)
                 total[np.frombuffer(part["places"], np.int32)] += np.frombuffer(part["sums"]).reshape(-1, 3)
-            found = total[0] if feature == width else _best_splits(total.reshape(count, BINS + 1, 3), l2, least_rows, by_count)
+            found = total[0] if feature == width else _best_splits(total.reshape(count, BINS + 1, 3), whole, l2, least_rows, by_count)
             yield pa.RecordBatch.from_arrays([pa.array([feature], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["feature", "found"])
 
     sums = state.mapInArrow(partial, _SUMS)
