@@ -4,13 +4,16 @@ Training rows are kept as one byte for each feature. For each level of a tree, o
 sums the gradient and the curvature of the loss by (node, feature, bin). Each task adds up
 its own rows, others add up the tasks' sums of a feature and find its best split of each node,
 and the driver only compares these splits. Scores of the rows are stored every few trees, so no pass
-replays more than those.
+replays more than those. Rows that fit one task stay there after the first tree: it adds the other
+trees by the same steps, without a job for each level.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -126,6 +129,28 @@ def _packed(task: int, sums: np.ndarray) -> pa.RecordBatch:
         pa.array([whole] * len(sums), pa.binary())], ["feature", "task", "places", "sums", "whole"])
 
 
+def _level_sums(parts: Iterable[tuple[np.ndarray, ...]], width: int, tree: Tree, level: int) -> np.ndarray:
+    """Gradient, curvature and number of the rows by (feature, node of the level and bin).
+
+    In place of one more feature stand the loss, weight and number of the held-out rows.
+    """
+    first, size = 2 ** level - 1, 2 ** level * (BINS + 1)
+    sums = np.zeros((width + 1, size, 3))
+    for bins, label, weight, held_out, score in parts:
+        if level == 0:
+            loss = weight * (np.logaddexp(0, score) - label * score)
+            sums[width, 0] += loss[held_out].sum(), weight[held_out].sum(), held_out.sum()
+        node = tree.nodes(bins, tree.cut) - first
+        rows = np.flatnonzero(~held_out & (node >= 0))
+        p = 1 / (1 + np.exp(-score[rows]))
+        amounts = weight[rows] * (p - label[rows]), weight[rows] * p * (1 - p), None
+        for i in range(width):
+            place = node[rows] * (BINS + 1) + bins[rows, i]
+            for j, amount in enumerate(amounts):
+                sums[i, :, j] += np.bincount(place, amount, size)
+    return sums
+
+
 def _best_splits(sums: np.ndarray, whole: np.ndarray, l2: float, least_rows: int, by_count: bool) -> np.ndarray:
     """The best split of each node by one feature, from its sums by (node, bin)."""
     def worth(part: np.ndarray) -> np.ndarray:
@@ -144,24 +169,10 @@ def _best_splits(sums: np.ndarray, whole: np.ndarray, l2: float, least_rows: int
 def _level_splits(state: DataFrame, tasks: int, width: int, trees: list[Tree], tree: Tree, level: int, l2: float,
                   least_rows: int, by_count: bool) -> tuple[np.ndarray, float, float]:
     """The best split by (feature, node of the level), and the held-out loss and weight."""
-    first, count = 2 ** level - 1, 2 ** level
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width + 1, count * (BINS + 1), 3))  # the last one holds the held-out loss and weight
-        for batch in filter(len, batches):
-            bins, label, weight, held_out, score = _read(batch, trees)
-            if level == 0:
-                loss = weight * (np.logaddexp(0, score) - label * score)
-                sums[width, 0] += loss[held_out].sum(), weight[held_out].sum(), held_out.sum()
-            node = tree.nodes(bins, tree.cut) - first
-            rows = np.flatnonzero(~held_out & (node >= 0))
-            p = 1 / (1 + np.exp(-score[rows]))
-            amounts = weight[rows] * (p - label[rows]), weight[rows] * p * (1 - p), None
-            for i in range(width):
-                place = node[rows] * (BINS + 1) + bins[rows, i]
-                for j, amount in enumerate(amounts):
-                    sums[i, :, j] += np.bincount(place, amount, count * (BINS + 1))
-        yield _packed(TaskContext.get().partitionId(), sums)
+    count = 2 ** level
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(TaskContext.get().partitionId(), _level_sums((_read(b, trees) for b in filter(len, batches)), width, tree, level))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
@@ -173,7 +184,7 @@ def _level_splits(state: DataFrame, tasks: int, width: int, trees: list[Tree], t
             found = total[0] if feature == width else _best_splits(total.reshape(count, BINS + 1, 3), whole, l2, least_rows, by_count)
             yield pa.RecordBatch.from_arrays([pa.array([feature], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["feature", "found"])
 
-    sums = state.mapInArrow(partial, _SUMS)
+    sums = state.mapInArrow(summed, _SUMS)
     if tasks > 1:
         sums = sums.repartition(SUMS_AT_ONCE, "feature").sortWithinPartitions("feature", "task")
     found = {r["feature"]: r["found"] for r in sums.mapInArrow(best, "feature int, found binary").collect()}
@@ -205,6 +216,42 @@ def stopped(losses: list[float], patience: int, tol: float = 1e-7) -> bool:
     return len(losses) > patience and min(losses[-patience:]) >= losses[-patience - 1] - tol
 
 
+def _next_tree(model: BoostedTrees, level_splits: Callable[[Tree, int], tuple[np.ndarray, float, float]], rounds: int, depth: int,
+               patience: int, edges: list[np.ndarray], rate: float, l2: float) -> Tree | None:
+    """The tree that ``model`` adds next, or None once it is complete."""
+    tree = Tree.empty(depth)
+    for level in range(depth):
+        splits, loss, loss_weight = level_splits(tree, level)
+        if level == 0 and loss_weight:
+            model.losses.append(loss / loss_weight)
+        if level == 0 and (len(model.trees) == rounds or stopped(model.losses, patience)):
+            return None
+        if not _grow(tree, splits, level, edges, rate, l2):
+            break
+    return tree
+
+
+def _completed(state: DataFrame, model: BoostedTrees, width: int, l2: float, least_rows: int, by_count: bool,
+               next_tree: Callable[..., Tree | None]) -> BoostedTrees:
+    """``model`` with all its further trees, from rows that are few enough for one task: it needs no job for each level."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [_read(batch, model.trees) for batch in filter(len, batches)]
+        if not parts:
+            return
+
+        def level_splits(tree: Tree, level: int) -> tuple[np.ndarray, float, float]:
+            sums = _level_sums(parts, width, tree, level).reshape(width + 1, -1, BINS + 1, 3)
+            whole = sums[0].sum(1)
+            return np.stack([_best_splits(s, whole, l2, least_rows, by_count) for s in sums[:width]]), *sums[width, 0, 0, :2]
+
+        while (tree := next_tree(model, level_splits)) is not None:
+            model.trees.append(tree)
+            parts = [(bins, *rest, score + tree.value[tree.nodes(bins, tree.cut)]) for bins, *rest, score in parts]
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    return pickle.loads(state.mapInArrow(run, "model binary").first()["model"])
+
+
 def fit_boosted_trees(train: DataFrame, keys: list[str], label: str, rounds: int, depth: int, rate: float, l2: float = 0.0,
                       least_rows: int = 1, weight: Column | None = None, held_out: Column | None = None,
                       patience: int = 20, by_count: bool = False) -> BoostedTrees:
@@ -240,18 +287,18 @@ def fit_boosted_trees(train: DataFrame, keys: list[str], label: str, rounds: int
         return new
 
     recent: list[Tree] = []
-    while True:
-        tree = Tree.empty(depth)
-        for level in range(depth):
-            splits, loss, loss_weight = _level_splits(state, tasks, len(keys), recent, tree, level, l2, least_rows, by_count)
-            if level == 0 and loss_weight:
-                model.losses.append(loss / loss_weight)
-            if level == 0 and (len(model.trees) == rounds or stopped(model.losses, patience)):
-                state.unpersist()
-                return model
-            if not _grow(tree, splits, level, edges, rate, l2):
-                break
+    next_tree = partial(_next_tree, rounds=rounds, depth=depth, patience=patience, edges=edges, rate=rate, l2=l2)
+
+    def level_splits(tree: Tree, level: int) -> tuple[np.ndarray, float, float]:
+        return _level_splits(state, tasks, len(keys), recent, tree, level, l2, least_rows, by_count)
+
+    while (tree := next_tree(model, level_splits)) is not None:
         model.trees.append(tree)
         recent.append(tree)
+        if tasks == 1:
+            model = _completed(state, model, len(keys), l2, least_rows, by_count, next_tree)
+            break
         if len(recent) == TREES_REPLAYED:
             state, recent = stored(recent), []
+    state.unpersist()
+    return model

@@ -88,3 +88,18 @@ def test_one_split_a_feature_and_node_reaches_the_driver(planted, monkeypatch):
     monkeypatch.setattr(boosting, "_grow", lambda tree, splits, *rest: seen.append(splits) or grow(tree, splits, *rest))
     boosting.fit_boosted_trees(planted, ["a", "b", "c"], "had_resistance", rounds=1, depth=3, rate=0.3)
     assert [s.shape for s in seen] == [(3, 1), (3, 2), (3, 4)] and all(s.nbytes == 64 * s.size for s in seen)
+
+
+def test_few_rows_need_no_job_for_each_level(spark, planted):
+    keys, tracker = ["a", "b", "c"], spark.sparkContext.statusTracker()
+
+    def jobs(rounds):
+        group = f"boosting-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        boosting.fit_boosted_trees(planted, keys, "had_resistance", rounds=rounds, depth=3, rate=0.3)
+        return len(tracker.getJobIdsForGroup(group))
+
+    try:
+        assert jobs(12) == jobs(2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
