@@ -195,3 +195,12 @@ def test_concept_points_are_drawn_once_for_all_rows(spark):
     box = explain.concept_box(df, explain.feature_ranges(df), {"c": ["a", "b"]}, ["a", "b", "noise"], samples=5)
     rows = box.collect()
     assert len(rows) == 7 and all(r["_box"][2] is None and None not in r["_box"][:2] for r in rows)
+
+
+def test_maps_are_filled_by_position_or_by_name(spark):
+    fill = impute.FillValues(("a", "b"), {"a": 1.0, "b": 2.0})
+    rows = [(1, {"a": None, "x": 5.0, "b": 7.0}), (2, {"b": None, "a": 3.0}), (3, {"b": None}), (4, None)]
+    filled = fill.transform(spark.createDataFrame(rows, "id int, features map<string,double>"))
+    assert {r.id: r.features for r in filled.collect()} == {1: {"a": 1.0, "b": 7.0}, 2: {"b": 2.0, "a": 3.0}, 3: {"b": 2.0}, 4: None}
+    # Rows whose keys are in order, as in every feature table, need no lookup of each key.
+    assert "map_from_arrays" in filled._jdf.queryExecution().analyzed().toString()
