@@ -21,7 +21,7 @@ def test_permutations_run_over_all_rows_across_ranges(spark):
     rows = spark.range(200).select(F.col("id").alias("hadm_id"), F.array(F.col("id").cast("double")).alias("_values"))
     found = {}
     for r in _donors(rows, 2, 42, "hadm_id", 5).collect():
-        found.setdefault(r.t, {})[r.hadm_id] = int(r._donor[0])
+        found.setdefault(r.t, {})[r.hadm_id] = int(r._from)
     assert [sorted(f.values()) for f in found.values()] == [list(range(200))] * 2
     assert found[0] != found[1]
 
