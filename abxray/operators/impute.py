@@ -133,6 +133,8 @@ PIECES = 8
 ROWS_PER_PARTITION = 50_000
 # Visits after which the current values are stored; no scan replays more than these.
 VISITS_REPLAYED = 32
+# Groups of keys missing in the same rows that one scan serves. Its sums are kept apart by which of them a row lacks.
+GROUPS_AT_ONCE = 4
 
 Visit = tuple  # (target index, a weight for every key, 0 for the target itself, intercept)
 
@@ -171,20 +173,21 @@ def _replay(cur: np.ndarray, miss: np.ndarray, visits: list[Visit]) -> np.ndarra
     return cur
 
 
-def _summed(cells: Cells, visits: list[Visit], product: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The sum of ``product(values, missing flags)``, a symmetric matrix of ``size`` rows, over all rows.
+def _summed(cells: Cells, visits: list[Visit], product: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int,
+            count: int = 1) -> np.ndarray:
+    """The sum of ``product(values, missing flags)``, ``count`` symmetric matrices of ``size`` rows, over all rows.
 
     Values are the stored ones with the few ``visits`` since then replayed in the task, so
     the plan stays one scan of the stored rows.
     """
-    upper = np.triu_indices(size)
+    upper = (slice(None), *np.triu_indices(size))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = np.zeros((count, size, size))
         for batch in filter(len, batches):
             cur, miss = _unpacked(batch)
             total += product(_replay(cur, miss, visits), miss)
-        pieces = np.array_split(total[upper], PIECES)
+        pieces = np.array_split(total[upper].ravel(), PIECES)
         yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())],
                                          ["piece", "sums"])
 
@@ -195,32 +198,48 @@ def _summed(cells: Cells, visits: list[Visit], product: Callable[[np.ndarray, np
     sums = cells.rows.select("_cur", "_miss").mapInArrow(partial, "piece int, sums binary")
     if cells.tasks > 1:
         sums = sums.groupBy("piece").applyInArrow(added, "piece int, sums binary")
-    found = np.zeros((size, size))
-    found[upper] = np.concatenate([np.frombuffer(r["sums"]) for r in sorted(sums.collect(), key=lambda r: r["piece"])])
-    return found + np.triu(found, 1).T
+    found = np.zeros((count, size, size))
+    found[upper] = np.concatenate([np.frombuffer(r["sums"]) for r in sorted(sums.collect(), key=lambda r: r["piece"])]).reshape(count, -1)
+    return found + np.triu(found, 1).transpose(0, 2, 1)
 
 
-def _gram(state: Cells, centre: np.ndarray, target: int, visits: list[Visit]) -> np.ndarray:
-    """Sum of z z^T, z = (1, current values - ``centre``), over rows where key ``target`` is observed.
+def _gram(state: Cells, centre: np.ndarray, targets: list[int], visits: list[Visit]) -> np.ndarray:
+    """Sums of z z^T, z = (1, current values - ``centre``), one for each set of ``targets`` that a row may lack.
 
-    Centring first keeps small-valued keys exact beside huge ones.
+    Bit i of a sum's place stands for the i-th target. Centring first keeps small-valued keys
+    exact beside huge ones.
     """
+    count, size = 2 ** len(targets), len(centre) + 1
+
     def product(cur: np.ndarray, miss: np.ndarray) -> np.ndarray:
-        observed = cur[~miss[:, target]]
-        z = np.ones((len(observed), len(centre) + 1))
-        np.subtract(observed, centre, out=z[:, 1:])
-        return z.T @ z
+        lacking = miss[:, targets] @ (1 << np.arange(len(targets)))
+        sums = np.zeros((count, size, size))
+        for place in np.unique(lacking):
+            rows = cur[lacking == place]
+            z = np.ones((len(rows), size))
+            np.subtract(rows, centre, out=z[:, 1:])
+            sums[place] = z.T @ z
+        return sums
+
+    return _summed(state, visits, product, size, count)
+
 
-    return _summed(state, visits, product, len(centre) + 1)
+def _visited(gram: np.ndarray, centre: np.ndarray, visit: Visit) -> np.ndarray:
+    """What the sum of z z^T of some rows (see ``_gram``) becomes when a visit overwrites its key in all of them."""
+    j, weights, intercept = visit
+    line = np.insert(weights, 0, intercept + weights @ centre - centre[j])  # the new value is line @ z
+    new, across = gram.copy(), line @ gram
+    new[j + 1], new[:, j + 1], new[j + 1, j + 1] = across, across, across @ line
+    return new
 
 
 def _missing_together(state: Cells, width: int) -> np.ndarray:
     """True for each pair of keys that are missing in exactly the same rows."""
     def product(cur: np.ndarray, miss: np.ndarray) -> np.ndarray:
         flags = miss.astype(float)
-        return flags.T @ flags
+        return (flags.T @ flags)[None]
 
-    both = _summed(state, [], product, width)
+    both = _summed(state, [], product, width)[0]
     alone = both.diagonal()
     return (both == alone) & (both == alone[:, None])
 
@@ -290,6 +309,19 @@ def _back_to_map(state: DataFrame, column: str, keys: list[str]) -> DataFrame:
     return arrays.withColumn(column, F.map_from_arrays(key_array, "_cur").cast("map<string,double>")).drop("_cur")
 
 
+def _fit_visit(gram: np.ndarray, centre: np.ndarray, j: int) -> Visit:
+    """Regress key ``j`` on all others, from the sum of z z^T (see ``_gram``) over the rows where it is observed."""
+    n = gram[0, 0]
+    mean = gram[0, 1:] / n
+    centred = gram[1:, 1:] - n * np.outer(mean, mean)
+    others = np.delete(np.arange(len(centre)), j)
+    coef, intercept = bayesian_ridge(
+        centred[np.ix_(others, others)], centred[others, j], float(centred[j, j]),
+        (centre + mean)[others], float(centre[j] + mean[j]), int(round(n)),
+    )
+    return j, np.insert(coef, j, 0.0), intercept
+
+
 def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds: int = 10,
                             tol: float = 1e-3) -> tuple[IterativeImputer, DataFrame]:
     """Fit chained Bayesian ridge regressions on ``df``; return (imputer, imputed rows).
@@ -298,9 +330,9 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
     most missing (ties in the map's key order), regresses each on the current
     values of all other keys over rows where it is observed, and overwrites only
     its missing cells.  Stops after ``max_rounds`` or once a round's largest
-    change is below ``tol`` times the largest absolute observed value.  A visit
-    costs one scan, or none if its key is missing in the same rows as the key before:
-    that visit changed no row that this one learns from.  Every few visits the
+    change is below ``tol`` times the largest absolute observed value.  One scan
+    serves several visits: it sums rows apart by which of the visited keys they lack, and a
+    visit changes the sums of rows that lack its key as it changes the rows.  Every few visits the
     values are stored anew and the old ones freed, so a late visit costs no more than an early one.
     """
     checkpoint_dir(df.sparkSession)
@@ -325,26 +357,28 @@ def fit_transform_iterative(df: DataFrame, column: str = "features", max_rounds:
     packed = _as_cells(df, column, keys, means).repartition(parts).checkpoint(eager=True)
     state = Cells(packed.withColumn("_delta", F.lit(0.0)).cache(), parts)
     alike = _missing_together(state, len(keys))
+    groups: list[list[int]] = []  # keys visited in a row that are missing in the same rows
+    for j in (keys.index(name) for name in visit_order):
+        if groups and alike[groups[-1][0], j]:
+            groups[-1].append(j)
+        else:
+            groups.append([j])
+    # A short scan comes first, which leaves the others fewer visits to replay.
+    scans = [groups[max(0, end - GROUPS_AT_ONCE):end] for end in range(len(groups), 0, -GROUPS_AT_ONCE)][::-1]
     rounds: list[list[Visit]] = []
     for _ in range(max_rounds):
         visits: list[Visit] = []
         recent: list[Visit] = []
-        before = None
-        for place, name in enumerate(visit_order, 1):
-            j = keys.index(name)
-            others = [i for i in range(len(keys)) if i != j]
-            if before is None or not alike[before, j]:
-                gram = _gram(state, centre, j, recent)
-            before = j
-            n = gram[0, 0]
-            mean = gram[0, 1:] / n
-            centred = gram[1:, 1:] - n * np.outer(mean, mean)
-            coef, intercept = bayesian_ridge(
-                centred[np.ix_(others, others)], centred[others, j], float(centred[j, j]),
-                (centre + mean)[others], float(centre[j] + mean[j]), int(round(n)),
-            )
-            recent.append((j, np.insert(coef, j, 0.0), intercept))
-            if len(recent) == VISITS_REPLAYED or place == len(visit_order):
+        for served in scans:
+            grams = _gram(state, centre, [group[0] for group in served], recent)
+            lacks = np.arange(len(grams))[:, None] >> np.arange(len(served)) & 1 > 0
+            for i, group in enumerate(served):
+                fitted = [_fit_visit(grams[~lacks[:, i]].sum(0), centre, j) for j in group]
+                for place in np.flatnonzero(lacks[:, i]):
+                    for visit in fitted:
+                        grams[place] = _visited(grams[place], centre, visit)
+                recent += fitted
+            if len(recent) >= VISITS_REPLAYED or served is scans[-1]:
                 delta = _store(state, recent, first=not visits)
                 visits, recent = visits + recent, []
         rounds.append(visits)

@@ -157,6 +157,25 @@ def test_iterative_imputation_is_the_same_however_often_values_are_stored(spark,
     assert imputed() == whole and max(replayed) == 1
 
 
+def test_one_scan_serves_several_visits_of_an_imputation(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(400, 3)) @ random.normal(size=(3, 8)) + 0.1 * random.normal(size=(400, 8))
+    x[random.random(x.shape) < np.arange(8) / 20] = np.nan
+    df = _features(spark, [(i, {f"f{j}": None if np.isnan(v) else float(v) for j, v in enumerate(r)}, 0) for i, r in enumerate(x)])
+    scans, gram = [], impute._gram
+    monkeypatch.setattr(impute, "_gram", lambda *given: scans.append(given) or gram(*given))
+
+    def imputed():
+        scans.clear()
+        rows = impute.impute_iterative(df, max_rounds=2).orderBy("hadm_id").collect()
+        return np.array([[r["features"][f"f{j}"] for j in range(8)] for r in rows]), len(scans)
+
+    together, few = imputed()
+    monkeypatch.setattr(impute, "GROUPS_AT_ONCE", 1)
+    alone, many = imputed()
+    assert together == pytest.approx(alone, abs=1e-6) and (few, many) == (4, 14)
+
+
 def test_permuted_rows_carry_one_donor_value(spark):
     df = _planted(spark, 40)
     seen = []
