@@ -90,6 +90,16 @@ def test_one_split_a_feature_and_node_reaches_the_driver(planted, monkeypatch):
     assert [s.shape for s in seen] == [(3, 1), (3, 2), (3, 4)] and all(s.nbytes == 64 * s.size for s in seen)
 
 
+def test_only_the_best_split_of_each_task_reaches_the_driver(planted, monkeypatch):
+    seen = []
+    grow = boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda tree, splits, *rest: seen.append(splits) or grow(tree, splits, *rest))
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 300)
+    monkeypatch.setattr(boosting, "SUMS_AT_ONCE", 1)
+    boosting.fit_boosted_trees(planted, ["a", "b", "c"], "had_resistance", rounds=1, depth=2, rate=0.3)
+    assert [(s["gain"] > 0).sum(0).tolist() for s in seen] == [[1], [1, 1]]
+
+
 def test_few_rows_need_no_job_for_each_level(spark, planted):
     keys, tracker = ["a", "b", "c"], spark.sparkContext.statusTracker()
 
