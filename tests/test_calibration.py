@@ -62,17 +62,17 @@ def test_every_group_of_the_tables_is_audited(spark, sf0001):
     assert len({n for n, _ in sums.values()}) == 1 and all(s == pytest.approx(sums["gender"][1]) for _, s in sums.values())
 
 
-def test_influence_of_concepts_by_class(spark, sf0001):
+def test_influence_of_concepts_by_class(spark, sf001):
     explained = spark.createDataFrame([(1, "b", 0.4, 1.0, 0.2), (2, "b", 0.3, 0.0, -0.1), (1, "a", 0.3, 0.5, 0.0), (2, "a", 0.3, 0.5, 0.0), (3, "a", 0.0, 0.0, 0.0)],
                                       "hadm_id int, concept string, ci double, cu double, cinfl double")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "hadm_id int, had_resistance int")
     got = {(r.concept, r.had_resistance): tuple(r)[2:] for r in explain.concept_influence(explained, labels).collect()}
     assert got == {("b", 1): (2, pytest.approx(0.35), 0.5, pytest.approx(0.05), 0.5, 1),
                    ("a", 1): (2, 0.3, 0.5, 0.0, 0.0, 2), ("a", 0): (1, 0.0, 0.0, 0.0, 0.0, 1)}
-    rows = modeling.concept_influence_summary(spark, sf0001).collect()
+    rows = modeling.concept_influence_summary(spark, sf001).collect()
     assert len({r.n_rows for r in rows}) == 1 and all(0 <= r.mean_ci <= 1 and abs(r.mean_cinfl) <= r.mean_ci / 2 + 1e-12 for r in rows)
     members = {}
-    for r in spark.read.parquet(f"{sf0001}/concept_vocabulary.parquet").collect():
+    for r in spark.read.parquet(f"{sf001}/concept_vocabulary.parquet").collect():
         members.setdefault(r.concept, set()).add(r.feature)
     for r in rows:
         if members[r.concept].isdisjoint({"lactate_max", "wbc_max"}):
