@@ -38,6 +38,11 @@ def _range_of(ranges: DataFrame) -> dict[str, tuple[float, float]]:
     return {r["feature"]: (r["lo"], r["hi"]) for r in ranges.orderBy("feature").collect()}
 
 
+def _literals(fields: str, *columns: list) -> Column:
+    """An array of structs with ``fields`` from one list for each: far fewer columns to build than a struct for each entry."""
+    return F.arrays_zip(*[F.array(*map(F.lit, c)) for c in columns]).cast(f"array<struct<{fields}>>")
+
+
 def _values(rows: DataFrame, keys: list[str], key: str) -> DataFrame:
     """Each row's values in the order of ``keys``, dealt to tasks before its samples multiply it."""
     return rows.select(key, ordered_values(keys).alias("_values")).repartition(_n_tasks(rows), key)
@@ -62,8 +67,7 @@ def scored_feature_samples(rows: DataFrame, ranges: DataFrame, scorer: Scorer, k
     moved = [(k, keys.index(k), *known[k]) for k in known if k in keys]
     if not moved:
         return rows.select(key, F.lit("").alias("feature"), F.lit(0).alias("sample"), F.lit(0.0).alias("probability")).limit(0)
-    each = F.array(*[F.struct(F.lit(k).alias("feature"), F.lit(at).alias("_at"), F.lit(lo).cast("double").alias("_lo"),
-                              F.lit(hi).cast("double").alias("_hi")) for k, at, lo, hi in moved])
+    each = _literals("feature:string,_at:int,_lo:double,_hi:double", *zip(*moved))
     samples = _values(rows, keys, key).select("*", F.inline(each)).select(
         "*", F.explode(F.sequence(F.lit(-1), F.lit(grid + 1))).alias("sample"))
     value = (
@@ -72,8 +76,9 @@ def scored_feature_samples(rows: DataFrame, ranges: DataFrame, scorer: Scorer, k
         .when(F.col("sample") == grid + 1, F.col("_hi"))
         .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("sample").cast("double") / F.lit(float(grid - 1)))
     )
-    return score_changed(samples.withColumn("_v", value), keys, lambda i: F.when(i == F.col("_at"), F.col("_v")).otherwise(
-        F.get("_values", i)), scorer, [key, "feature", "sample"])
+    at, moved_to, values = F.col("_at"), F.col("_v"), F.col("_values")
+    return score_changed(samples.withColumn("_v", value), keys, lambda i: F.when(at == i, moved_to).otherwise(F.get(values, i)),
+                         scorer, [key, "feature", "sample"])
 
 
 def explain_all(rows: DataFrame, ranges: DataFrame, scorer: Scorer, key: str = "hadm_id",
@@ -113,8 +118,7 @@ def concept_box(rows: DataFrame, ranges: DataFrame, concepts: dict[str, list[str
     all-high corners. They are the same for every explained row, so they are drawn once.
     """
     known = _range_of(ranges)
-    spots = F.array(*[F.struct(F.lit(k).alias("k"), *[F.lit(v).cast("double").alias(n) for n, v in zip(("lo", "hi"), known.get(k, (None, None)))])
-                      for k in keys])
+    spots = _literals("k:string,lo:double,hi:double", *zip(*[(k, *known.get(k, (None, None))) for k in keys]))
     groups = F.array(*[F.struct(F.lit(c).alias("concept"), F.array(*[F.lit(m) for m in members]).alias("members"))
                        for c, members in concepts.items()])
 
