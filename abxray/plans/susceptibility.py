@@ -13,6 +13,7 @@ from ..operators.labs import lab_first_peak, panel_features
 from ..operators.prepare import fit_one_hot, missing_indicators
 from ..operators.sampling import group_k_fold as _group_k_fold
 from ..operators.sampling import train_test_split as _split
+from ..session import scratch_path, stored
 from ..sources.tables import read_tables
 
 PER_TEST_TABLES = ("patients", "admissions", "d_labitems", "labevents", "microbiologyevents", "prescriptions",
@@ -66,8 +67,6 @@ def susceptibility_dataset(spark: SparkSession, root: str, k: int = 5, output: s
     reports (``by_antibiotic``, ``by_antibiotic_organism``) beside it, and the written
     table is returned.
     """
-    from ..session import scratch_path
-
     matrix = susceptibility_matrix(spark, root).cache()
     folds = _group_k_fold(matrix.select("microevent_id", "hadm_id"), k, "hadm_id").select("microevent_id", "fold")
     dataset = matrix.join(folds, "microevent_id", "inner").select(*matrix.columns, "fold")
@@ -128,8 +127,6 @@ def susceptibility_training_set(spark: SparkSession, root: str, folds: tuple[int
     Levels and medians are learned from ``folds`` and applied to all rows. The table is
     written to ``output`` (default: a fresh folder under the shared checkpoint folder).
     """
-    from ..session import scratch_path
-
     output = output or scratch_path(spark, "susceptibility-training-set")
     dataset = susceptibility_dataset(spark, root, k, write=False).cache()
     filled_per_test_features(dataset, F.col("fold").isin(list(folds))).withColumnRenamed(
@@ -167,11 +164,11 @@ def compare_imputations(spark: SparkSession, root: str, model: str = "random_for
     from .training import prepare_training_set
 
     models.validate_model_names([model])
-    both = prepare_training_set(spark, root, write=False).cache()
+    both = stored(prepare_training_set(spark, root, write=False), "training-set")
     split = _split(both.where(F.col("imputer") == "median"), 0.3, 42).select("hadm_id", "split")
     out = []
     for imputer in ("median", "iterative"):
-        rows = both.where(F.col("imputer") == imputer).join(split, "hadm_id")
+        rows = stored(both.where(F.col("imputer") == imputer).join(split, "hadm_id"), "split")
         train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
         clf = models.fit_model(model, train)
         scored = models.score_rows(test, clf.scorer())
