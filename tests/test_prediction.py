@@ -100,3 +100,17 @@ def test_given_columns_are_encoded(spark, sf0001):
     made = training.prepare_training_set(spark, sf0001, max_rounds=1, write=False, encode=("gender",))
     plain = training.training_features(spark, sf0001).first().features
     assert {frozenset(r.features) - set(plain) for r in made.collect()} == {frozenset(["gender_M"])}
+
+
+def test_drift_works_out_its_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        made.add(1)
+        return i % 2
+
+    period = F.when(F.col("id") < 120, "2008 - 2010").otherwise("2011 - 2013")
+    rows = spark.range(200).select(F.col("id").alias("hadm_id"), F.create_map(F.lit("age"), F.col("id").cast("double")).alias("features"),
+                                   F.udf(label, "int")("id").alias("had_resistance"), period.alias("period"))
+    assert len(prediction.drift_by_period(rows, "dummy_classifier").collect()) == 2
+    assert made.value == 200
